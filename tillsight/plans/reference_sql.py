@@ -1,0 +1,33 @@
+"""Reference SQL for each query that has one, keyed by query name.
+
+The statements are DuckDB SQL over the stored tables registered as views
+under their own names.  They restate what each query returns independently
+of the Spark plans and serve as the tests' second opinion.
+"""
+
+from tillsight.operators import cleaning, reports
+
+REFERENCE_SQL = {
+    "clean_sales": cleaning.CLEAN_SALES_SQL,
+    "cleaning_audit": cleaning.CLEANING_AUDIT_SQL,
+    "drop_duplicate_rows": cleaning.DROP_DUPLICATE_ROWS_SQL,
+    "drop_incomplete_rows": cleaning.DROP_INCOMPLETE_ROWS_SQL,
+    "parse_currency": cleaning.PARSE_CURRENCY_SQL,
+    "parse_sale_date": cleaning.PARSE_SALE_DATE_SQL,
+    "add_line_total": cleaning.ADD_LINE_TOTAL_SQL,
+    "filter_sales": cleaning.FILTER_SALES_SQL,
+    "invoice_conflicts": cleaning.INVOICE_CONFLICTS_SQL,
+    "quarantined_rows": cleaning.QUARANTINED_ROWS_SQL,
+    "distinct_branch_count": reports.DISTINCT_BRANCH_COUNT_SQL,
+    "min_quantity": reports.MIN_QUANTITY_SQL,
+    "payment_counts": reports.PAYMENT_COUNTS_SQL,
+    "payment_summary": reports.PAYMENT_SUMMARY_SQL,
+    "quantity_by_payment": reports.QUANTITY_BY_PAYMENT_SQL,
+    "city_category_ratings": reports.CITY_CATEGORY_RATINGS_SQL,
+    "category_profit": reports.CATEGORY_PROFIT_SQL,
+    "branch_shift_counts": reports.BRANCH_SHIFT_COUNTS_SQL,
+    "top_rated_category": reports.TOP_RATED_CATEGORY_SQL,
+    "busiest_weekday": reports.BUSIEST_WEEKDAY_SQL,
+    "preferred_payment": reports.PREFERRED_PAYMENT_SQL,
+    "yoy_revenue_decline": reports.YOY_REVENUE_DECLINE_SQL,
+}
