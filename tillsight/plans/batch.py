@@ -10,9 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import cleaning, reports
-from tillsight.schema import CLEAN_COLUMNS, EXPORT_COLUMNS
-from tillsight.sources.tables import read_loaded_transactions, read_pos_transactions
+from tillsight.operators import (
+    cleaning,
+    features,
+    overview,
+    pricing,
+    profiling,
+    reports,
+    segmentation,
+    stats,
+)
+from tillsight.schema import CLEAN_COLUMNS
+from tillsight.sources.tables import (
+    read_category_elasticity,
+    read_loaded_transactions,
+    read_pos_transactions,
+)
 
 
 def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +137,164 @@ def preferred_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yoy_revenue_decline(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.yoy_revenue_decline(loaded_sales(spark, data_dir), base_year=2022, year=2023, k=5)
+
+
+# Profiling of the raw feed ------------------------------------------------
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.table_shape(read_pos_transactions(spark, data_dir))
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.describe_numeric(read_pos_transactions(spark, data_dir))
+
+
+def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.column_info(read_pos_transactions(spark, data_dir))
+
+
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_count(read_pos_transactions(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_counts(read_pos_transactions(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.preview_rows(clean_feed(spark, data_dir), n=5)
+
+
+# Overview page and statistics over the clean feed -------------------------
+
+
+def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview.date_bounds(clean_feed(spark, data_dir))
+
+
+def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview.dimension_values(clean_feed(spark, data_dir))
+
+
+def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview.sales_kpis(clean_feed(spark, data_dir))
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview.monthly_revenue(clean_feed(spark, data_dir))
+
+
+def payment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview.payment_revenue_share(clean_feed(spark, data_dir))
+
+
+def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview.category_revenue(clean_feed(spark, data_dir))
+
+
+def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview.weekday_revenue(clean_feed(spark, data_dir))
+
+
+def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview.category_performance(clean_feed(spark, data_dir))
+
+
+def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview page over the whole date span and every category and
+    payment method, which is what the page shows before any selection."""
+    return overview.dashboard_overview(cleaning.filter_sales(clean_feed(spark, data_dir)))
+
+
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.rating_distribution(clean_feed(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.correlation_matrix(clean_feed(spark, data_dir))
+
+
+def approx_distinct_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_distinct_branches(clean_feed(spark, data_dir))
+
+
+def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_rating_quantiles(clean_feed(spark, data_dir))
+
+
+# Store features and segmentation ------------------------------------------
+
+
+def branch_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.branch_kpis(clean_feed(spark, data_dir))
+
+
+def branch_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.branch_category_revenue(clean_feed(spark, data_dir))
+
+
+def branch_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.branch_category_shares(clean_feed(spark, data_dir))
+
+
+def branch_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.branch_features(clean_feed(spark, data_dir))
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.standardize_features(clean_feed(spark, data_dir))
+
+
+def segment_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = segmentation.segment_branches(clean_feed(spark, data_dir), k=4, seed=42, n_init=10)
+    return result.segments.select("branch", "cluster")
+
+
+# Weekly series and forecasting features -----------------------------------
+
+
+def weekly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.weekly_category_sales(clean_feed(spark, data_dir))
+
+
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.lag_features(features.weekly_category_sales(clean_feed(spark, data_dir)))
+
+
+def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.rolling_features(features.weekly_category_sales(clean_feed(spark, data_dir)))
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.calendar_features(features.weekly_category_sales(clean_feed(spark, data_dir)))
+
+
+def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.forecast_features(clean_feed(spark, data_dir))
+
+
+def one_hot_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.one_hot_category(features.forecast_features(clean_feed(spark, data_dir)))
+
+
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.time_split(features.forecast_features(clean_feed(spark, data_dir)), cutoff="2023-01-01")
+
+
+def forecast_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillsight.operators import forecasting
+
+    result = forecasting.forecast_weekly_sales(clean_feed(spark, data_dir), cutoff="2023-01-01")
+    return result.scored.select("category", "date", "weekly_sales", "predicted_sales")
+
+
+# Price scenarios ----------------------------------------------------------
+
+
+def category_price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.category_price_baseline(clean_feed(spark, data_dir))
+
+
+def price_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_scenarios(clean_feed(spark, data_dir), read_category_elasticity(spark, data_dir))

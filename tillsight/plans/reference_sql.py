@@ -5,7 +5,7 @@ under their own names.  They restate what each query returns independently
 of the Spark plans and serve as the tests' second opinion.
 """
 
-from tillsight.operators import cleaning, reports
+from tillsight.operators import cleaning, features, overview, pricing, profiling, reports, stats
 
 REFERENCE_SQL = {
     "clean_sales": cleaning.CLEAN_SALES_SQL,
@@ -30,4 +30,40 @@ REFERENCE_SQL = {
     "busiest_weekday": reports.BUSIEST_WEEKDAY_SQL,
     "preferred_payment": reports.PREFERRED_PAYMENT_SQL,
     "yoy_revenue_decline": reports.YOY_REVENUE_DECLINE_SQL,
+    "table_shape": profiling.TABLE_SHAPE_SQL,
+    "column_info": profiling.COLUMN_INFO_SQL,
+    "null_counts": profiling.NULL_COUNTS_SQL,
+    "duplicate_count": profiling.DUPLICATE_COUNT_SQL,
+    "describe_numeric": profiling.DESCRIBE_NUMERIC_SQL,
 }
+
+_CLEAN = cleaning.CLEAN_SALES_SQL
+
+# Queries over the clean rows; their SQL names the clean rows as {clean}.
+_OVER_CLEAN = {
+    "preview_rows": "SELECT * FROM ({clean}) ORDER BY ALL LIMIT 5",
+    "date_bounds": overview.DATE_BOUNDS_SQL,
+    "dimension_values": overview.DIMENSION_VALUES_SQL,
+    "sales_kpis": overview.SALES_KPIS_SQL,
+    "monthly_revenue": overview.MONTHLY_REVENUE_SQL,
+    "payment_revenue_share": overview.PAYMENT_REVENUE_SHARE_SQL,
+    "category_revenue": overview.CATEGORY_REVENUE_SQL,
+    "weekday_revenue": overview.WEEKDAY_REVENUE_SQL,
+    "category_performance": overview.CATEGORY_PERFORMANCE_SQL,
+    "rating_distribution": stats.RATING_DISTRIBUTION_SQL,
+    "correlation_matrix": stats.CORRELATION_MATRIX_SQL,
+    "branch_kpis": features.BRANCH_KPIS_SQL,
+    "branch_category_revenue": features.BRANCH_CATEGORY_REVENUE_SQL,
+    "branch_category_shares": features.BRANCH_CATEGORY_SHARES_SQL,
+    "standardize_features": features.STANDARDIZE_FEATURES_SQL,
+    "weekly_category_sales": features.WEEKLY_CATEGORY_SALES_SQL,
+    "lag_features": features.LAG_FEATURES_SQL,
+    "rolling_features": features.ROLLING_FEATURES_SQL,
+    "calendar_features": features.CALENDAR_FEATURES_SQL,
+    "forecast_features": features.FORECAST_FEATURES_SQL,
+    "time_split": features.TIME_SPLIT_SQL,
+    "category_price_baseline": pricing.CATEGORY_PRICE_BASELINE_SQL,
+    "price_scenarios": pricing.PRICE_SCENARIOS_SQL,
+}
+
+REFERENCE_SQL.update({name: sql.replace("{clean}", _CLEAN) for name, sql in _OVER_CLEAN.items()})
