@@ -6,6 +6,7 @@ of the Spark plans and serve as the tests' second opinion.
 """
 
 from tillsight.operators import cleaning, features, overview, pricing, profiling, reports, stats
+from tillsight.plans import jobs
 
 REFERENCE_SQL = {
     "clean_sales": cleaning.CLEAN_SALES_SQL,
@@ -67,3 +68,11 @@ _OVER_CLEAN = {
 }
 
 REFERENCE_SQL.update({name: sql.replace("{clean}", _CLEAN) for name, sql in _OVER_CLEAN.items()})
+
+REFERENCE_SQL.update(
+    {
+        "write_clean_csv": jobs.WRITE_CLEAN_CSV_SQL,
+        "load_database_table": jobs.LOAD_DATABASE_TABLE_SQL,
+        "etl_job": jobs.ETL_JOB_SQL,
+    }
+)
