@@ -25,10 +25,12 @@ MONTH = "sale_month"
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed Parquet export files as a stream, oldest files first."""
+    """Landed Parquet export files as a stream, oldest files first.  Files
+    may sit in nested folders (for instance one per landing day)."""
     return (
         spark.readStream.schema(RAW_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
 
