@@ -59,17 +59,42 @@ def add_line_total(df: DataFrame, name: str = "total") -> DataFrame:
     return df.withColumn(name, F.col("unit_price") * F.col("quantity"))
 
 
-def _parsed_distinct_rows(raw: DataFrame) -> DataFrame:
-    """Distinct complete export rows with parsed price and date."""
+def distinct_parsed_rows(raw: DataFrame, *extra_aggs) -> DataFrame:
+    """Distinct complete export rows with their copy count (``_copies``),
+    any extra aggregates over the copies, and parsed ``_price`` and
+    ``_sale_date``.
+
+    The parsers run in the projection above the de-duplicating aggregate,
+    so they see each distinct row once, after the shuffle, instead of every
+    raw copy before it.  Filters on the parse results must go through
+    ``after_dedup`` to stay up there.
+    """
     complete = raw.where(~missing_any_export_value())
-    distinct = complete.select(*EXPORT_COLUMNS).distinct()
-    return distinct.withColumn("_price", parse_price("unit_price")).withColumn(
-        "_sale_date", parse_day_first_date("date")
+    groups = complete.groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"), *extra_aggs)
+    return groups.select(
+        "*", parse_price("unit_price").alias("_price"), parse_day_first_date("date").alias("_sale_date")
     )
 
 
+def after_dedup(condition: Column) -> Column:
+    """Wrap a test on parse results so the optimizer keeps it above the
+    de-duplicating aggregate.
+
+    Catalyst pushes a filter on grouping columns below an aggregate, which
+    here would run the parsers on every raw row and then again on every
+    distinct row.  A condition that also reads the group size cannot move
+    below the aggregate that produces it; the size of a group is never zero,
+    so the result is the plain condition.
+    """
+    return F.when(F.col("_copies") > 0, condition)
+
+
+def _parsed_distinct_rows(raw: DataFrame) -> DataFrame:
+    return distinct_parsed_rows(raw)
+
+
 def _to_clean(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
-    good = parsed.where(F.col("_price").isNotNull() & F.col("_sale_date").isNotNull())
+    good = parsed.where(after_dedup(F.col("_price").isNotNull() & F.col("_sale_date").isNotNull()))
     return good.select(
         F.col("invoice_id"),
         F.col("Branch").alias("branch"),
@@ -88,7 +113,7 @@ def _to_clean(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
 
 
 def _to_quarantine(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
-    bad = parsed.where(F.col("_price").isNull() | F.col("_sale_date").isNull())
+    bad = parsed.where(after_dedup(F.col("_price").isNull() | F.col("_sale_date").isNull()))
     reason = F.concat_ws(
         ",",
         F.when(F.col("_price").isNull(), F.lit("price")),
@@ -121,11 +146,7 @@ def clean_sales_with_arrival(raw: DataFrame, how: str = "min") -> DataFrame:
     """Clean rows carrying the earliest (``min``) or latest (``max``) arrival
     time among the raw copies that produced each row, as ``received_at``."""
     agg = F.min if how == "min" else F.max
-    complete = raw.where(~missing_any_export_value())
-    distinct = complete.groupBy(*EXPORT_COLUMNS).agg(agg("received_at").alias("received_at"))
-    parsed = distinct.withColumn("_price", parse_price("unit_price")).withColumn(
-        "_sale_date", parse_day_first_date("date")
-    )
+    parsed = distinct_parsed_rows(raw, agg("received_at").alias("received_at"))
     return _to_clean(parsed, extra=["received_at"])
 
 

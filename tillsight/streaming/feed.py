@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.cleaning import missing_any_export_value
-from tillsight.functions.parsing import parse_day_first_date, parse_price
+from tillsight.operators.cleaning import after_dedup, distinct_parsed_rows
 from tillsight.schema import CLEAN_COLUMNS, EXPORT_COLUMNS, RAW_SCHEMA
 
 BATCH = "batch_id"
@@ -38,15 +37,11 @@ def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
 def distinct_parsed(raw: DataFrame) -> DataFrame:
     """Distinct complete export rows with parsed price and date, each with
     the earliest arrival time among its copies in ``raw``."""
-    complete = raw.where(~missing_any_export_value())
-    groups = complete.groupBy(*EXPORT_COLUMNS).agg(F.min("received_at").alias("received_at"))
-    return groups.withColumn("_price", parse_price("unit_price")).withColumn(
-        "_sale_date", parse_day_first_date("date")
-    )
+    return distinct_parsed_rows(raw, F.min("received_at").alias("received_at"))
 
 
 def to_clean(parsed: DataFrame) -> DataFrame:
-    ok = parsed.where(F.col("_price").isNotNull() & F.col("_sale_date").isNotNull())
+    ok = parsed.where(after_dedup(F.col("_price").isNotNull() & F.col("_sale_date").isNotNull()))
     return ok.select(
         "invoice_id",
         F.col("Branch").alias("branch"),
@@ -65,7 +60,7 @@ def to_clean(parsed: DataFrame) -> DataFrame:
 
 
 def to_quarantine(parsed: DataFrame) -> DataFrame:
-    bad = parsed.where(F.col("_price").isNull() | F.col("_sale_date").isNull())
+    bad = parsed.where(after_dedup(F.col("_price").isNull() | F.col("_sale_date").isNull()))
     reason = F.concat_ws(
         ",",
         F.when(F.col("_price").isNull(), F.lit("price")),
