@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import week_label
+from tillsight.session import materialize
 
 KPI_COLUMNS = ["total_revenue", "avg_transaction_val", "avg_profit_margin", "avg_rating", "total_quantity"]
 LAG_COLUMNS = ["lag_1", "lag_2", "lag_3", "lag_4"]
@@ -37,28 +38,48 @@ def branch_kpis(sales: DataFrame) -> DataFrame:
     )
 
 
+def branch_category_totals(sales: DataFrame) -> DataFrame:
+    """Sums per (store, category) pair: revenue, rows, margins, ratings and
+    units.  Every store-level figure follows from these, so the facts are
+    aggregated once; the result is written to the shared folder because the
+    cross product and the store measures each read it."""
+    totals = sales.groupBy("branch", "category").agg(
+        F.sum("total").alias("revenue"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("profit_margin").alias("margin_sum"),
+        F.sum("rating").alias("rating_sum"),
+        F.sum("quantity").alias("quantity"),
+    )
+    return materialize(totals, "branch_category_totals")
+
+
+def _zero_filled(totals: DataFrame) -> DataFrame:
+    branches = totals.select("branch").distinct()
+    categories = totals.select("category").distinct()
+    return branches.crossJoin(categories).join(totals.select("branch", "category", "revenue"), ["branch", "category"], "left").select(
+        "branch", "category", F.coalesce("revenue", F.lit(0.0)).alias("revenue")
+    )
+
+
 def branch_category_revenue(sales: DataFrame) -> DataFrame:
     """Revenue of every (store, category) pair of the cross product of the
     stores and categories present, zero where the pair has no sales.
 
-    The cross product is built from the two small distinct lists; Spark
-    picks the join strategy from their measured sizes at run time.
+    The cross product is built from the two distinct lists of the small
+    pair table; Spark picks the join strategy from their measured sizes.
     """
-    pair_sums = sales.groupBy("branch", "category").agg(F.sum("total").alias("revenue"))
-    branches = pair_sums.select("branch").distinct()
-    categories = pair_sums.select("category").distinct()
-    grid = branches.crossJoin(categories)
-    return grid.join(pair_sums, ["branch", "category"], "left").select(
-        "branch", "category", F.coalesce("revenue", F.lit(0.0)).alias("revenue")
-    )
+    return _zero_filled(branch_category_totals(sales))
+
+
+def _shares(revenue: DataFrame) -> DataFrame:
+    store_total = F.sum("revenue").over(Window.partitionBy("branch"))
+    return revenue.select("branch", "category", F.try_divide(F.col("revenue"), store_total).alias("share"))
 
 
 def branch_category_shares(sales: DataFrame) -> DataFrame:
     """Each category's share of its store's revenue; null when the store's
     revenue sums to zero."""
-    rev = branch_category_revenue(sales)
-    store_total = F.sum("revenue").over(Window.partitionBy("branch"))
-    return rev.select("branch", "category", F.try_divide(F.col("revenue"), store_total).alias("share"))
+    return _shares(branch_category_revenue(sales))
 
 
 def distinct_categories(df: DataFrame, col: str = "category") -> list[str]:
@@ -90,16 +111,24 @@ def _unique_names(bases: dict[str, str]) -> dict[str, str]:
 
 def branch_features(sales: DataFrame, categories: list[str] | None = None) -> DataFrame:
     """Wide per-store table: the five measures plus one revenue-share column
-    per category (see ``share_column_names``)."""
-    cats = categories if categories is not None else distinct_categories(sales)
+    per category (see ``share_column_names``), from one pass over the facts."""
+    totals = branch_category_totals(sales)
+    cats = categories if categories is not None else distinct_categories(totals)
     names = share_column_names(cats)
-    shares = branch_category_shares(sales)
+    shares = _shares(_zero_filled(totals))
     # Conditional sums rather than pivot: pivot names columns after the raw
     # values, and spellings differing only in case would clash.
     wide = shares.groupBy("branch").agg(
         *[F.sum(F.when(F.col("category") == F.lit(c), F.col("share"))).alias(names[c]) for c in cats]
     )
-    return branch_kpis(sales).join(wide, "branch", "left")
+    kpis = totals.groupBy("branch").agg(
+        F.sum("revenue").alias("total_revenue"),
+        (F.sum("revenue") / F.sum("n")).alias("avg_transaction_val"),
+        (F.sum("margin_sum") / F.sum("n")).alias("avg_profit_margin"),
+        (F.sum("rating_sum") / F.sum("n")).alias("avg_rating"),
+        F.sum("quantity").alias("total_quantity"),
+    )
+    return kpis.join(wide, "branch", "left")
 
 
 def standardize(df: DataFrame, cols: list[str], prefix: str = "z_", rel_tol: float = 1e-12) -> tuple[DataFrame, DataFrame]:

@@ -37,19 +37,25 @@ def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per calendar month from the first to the last month, empty
     months as zero, labelled by the month's last day.
 
-    The facts are reduced to one row per month first; the calendar is built
-    from that small aggregate with ``sequence``, so its size is the number of
-    months in the span, never the number of rows.
+    The facts are reduced to one row per month; those few rows (one per month
+    of the span, however many sales there are) are gathered into one map
+    alongside the span's ends, and the calendar is generated from the span
+    with ``sequence``.  The monthly aggregate is used once, so the facts are
+    read once.
     """
     monthly = sales.groupBy(F.last_day("date").alias("month_end")).agg(F.sum("total").alias("total"))
-    span = monthly.agg(F.min("month_end").alias("lo"), F.max("month_end").alias("hi"))
-    calendar = span.select(
-        F.explode(
-            F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("month_start")
-    ).select(F.last_day("month_start").alias("month_end"))
-    return calendar.join(monthly, "month_end", "left").select(
-        "month_end", F.coalesce("total", F.lit(0.0)).alias("total")
+    span = monthly.agg(
+        F.min("month_end").alias("lo"),
+        F.max("month_end").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("month_end", "total"))).alias("totals"),
+    )
+    months = span.select(
+        F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))).alias("start"),
+        "totals",
+    )
+    return months.select(
+        F.last_day("start").alias("month_end"),
+        F.coalesce(F.col("totals")[F.last_day("start")], F.lit(0.0)).alias("total"),
     )
 
 

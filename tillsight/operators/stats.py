@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.quantiles import interpolated_quantiles
+from tillsight.session import materialize
 
 CORRELATION_COLUMNS = ["unit_price", "quantity", "rating", "profit_margin", "total"]
 
@@ -24,6 +25,8 @@ def rating_distribution(sales: DataFrame, by: str = "payment_method", value: str
     values = sales.select(F.col(by).alias("_k"), F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
+    # The rank selection reads the values several times; write them once.
+    values = materialize(values, "rating_values")
     summary = values.groupBy("_k").agg(
         F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
     ).collect()

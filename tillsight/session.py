@@ -51,3 +51,18 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/tillsight/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write a DataFrame as Parquet under the shared folder and read it back.
+
+    Used where one result feeds several later steps (or must outlive the
+    files it was computed from): the work behind it runs once, its lineage is
+    cut, and a lost executor costs a re-read of the written files rather than
+    a recomputation.  Parquet keeps it columnar and compressed, which is much
+    cheaper than a serialized RDD checkpoint.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
