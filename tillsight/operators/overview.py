@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import WEEKDAY_NAMES
+from tillsight.functions.sizing import broadcast_if_small
 
 
 def date_bounds(sales: DataFrame) -> DataFrame:
@@ -63,8 +64,8 @@ def payment_revenue_share(sales: DataFrame) -> DataFrame:
     """Revenue per payment method and its share of all revenue."""
     per_method = sales.groupBy("payment_method").agg(F.sum("total").alias("total"))
     grand = per_method.agg(F.sum("total").alias("_grand"))
-    # One row: the grand total of a small per-method aggregate.
-    return per_method.crossJoin(F.broadcast(grand)).select(
+    # One row: the grand total of the per-method aggregate.
+    return per_method.crossJoin(broadcast_if_small(grand, known_rows=1)).select(
         "payment_method", "total", F.try_divide(F.col("total"), F.col("_grand")).alias("share")
     )
 
@@ -80,7 +81,7 @@ def weekday_revenue(sales: DataFrame) -> DataFrame:
     spark = sales.sparkSession
     days = spark.createDataFrame(list(enumerate(WEEKDAY_NAMES)), "day_index int, day_name string")
     per_day = sales.groupBy(F.weekday("date").alias("day_index")).agg(F.sum("total").alias("total"))
-    return days.join(per_day, "day_index", "left").select("day_index", "day_name", "total").orderBy("day_index")
+    return broadcast_if_small(days, known_rows=7).join(per_day, "day_index", "left").select("day_index", "day_name", "total").orderBy("day_index")
 
 
 def category_performance(sales: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.sizing import broadcast_if_small
+
 
 def category_price_baseline(sales: DataFrame) -> DataFrame:
     """Plain mean price, units and revenue per category."""
@@ -24,17 +26,17 @@ def price_scenarios(
     With p = change / 100 and q = p x elasticity, price scales by (1 + p),
     quantity by (1 + q) and revenue by both.  Only categories spelled exactly
     as in the elasticity table are projected.  The elasticity lookup and the
-    list of changes are fixed, small inputs, so both are broadcast; the facts
+    list of changes are small inputs, broadcast after a size check; the facts
     are reduced to one row per category before the join.
     """
     spark = sales.sparkSession
     steps = spark.createDataFrame([(int(c),) for c in changes], "price_change_pct int")
-    base = category_price_baseline(sales).join(F.broadcast(elasticities), "category")
+    base = category_price_baseline(sales).join(broadcast_if_small(elasticities), "category")
     p = F.col("price_change_pct") / 100.0
     q = p * F.col("elasticity")
     proj_qty = F.col("total_qty") * (1 + q)
     proj_rev = F.col("current_rev") * (1 + p) * (1 + q)
-    return base.crossJoin(F.broadcast(steps)).select(
+    return base.crossJoin(broadcast_if_small(steps, known_rows=len(changes))).select(
         "category",
         "price_change_pct",
         "elasticity",

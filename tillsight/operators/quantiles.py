@@ -17,6 +17,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.sizing import broadcast_if_small
+
 BUCKETS = 4096
 MAX_PASSES = 200
 
@@ -46,9 +48,9 @@ def select_ranks(values: DataFrame, key: str, value: str, targets: list[tuple],
             F.floor((v - F.col("_qa")) / (F.col("_qb") - F.col("_qa")) * buckets).cast("int"),
             F.lit(buckets - 1),
         )
-        # The target list is bounded by (keys x ranks), so it is broadcast.
+        # One row per open target: broadcast unless there are very many keys.
         hist = (
-            values.join(F.broadcast(spec), (F.col(key) == F.col("_qk")) & v.between(F.col("_qa"), F.col("_qb")))
+            values.join(broadcast_if_small(spec, known_rows=len(open_targets)), (F.col(key) == F.col("_qk")) & v.between(F.col("_qa"), F.col("_qb")))
             .groupBy("_qt", bucket.alias("_bucket"))
             .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
             .collect()

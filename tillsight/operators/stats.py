@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.sizing import broadcast_if_small
 from tillsight.operators.quantiles import interpolated_quantiles
 from tillsight.session import materialize
 
@@ -18,7 +19,8 @@ def rating_distribution(sales: DataFrame, by: str = "payment_method", value: str
 
     Quartiles interpolate linearly between closest ranks and are exact (see
     ``quantiles``).  The 1.5 x IQR fences go back to the executors as a
-    small broadcast table, and whiskers and outlier counts are one
+    table with one row per group (broadcast while groups are few), and
+    whiskers and outlier counts are one
     conditional aggregate.  Whiskers never fall inside the box.
     """
     spark = sales.sparkSession
@@ -43,7 +45,7 @@ def rating_distribution(sales: DataFrame, by: str = "payment_method", value: str
     low_fence, high_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     v = F.col("_v")
     stats = (
-        values.join(F.broadcast(fences), "_k")
+        values.join(broadcast_if_small(fences, known_rows=len(counts)), "_k")
         .groupBy("_k", "n", "q1", "median", "q3")
         .agg(
             F.min(F.when(v >= low_fence, v)).alias("_wl"),
