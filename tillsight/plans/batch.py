@@ -247,7 +247,13 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store segments; the fitted scaling statistics and cluster centres are
+    saved under a fresh folder of the shared folder."""
+    from tillsight.plans.jobs import save_segmentation
+    from tillsight.session import new_work_dir
+
     result = segmentation.segment_branches(clean_feed(spark, data_dir), k=4, seed=42, n_init=10)
+    save_segmentation(result, new_work_dir(spark, "segment_branches"))
     return result.segments.select("branch", "cluster")
 
 
@@ -283,9 +289,14 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-week forecasts; the fitted model and its ordered feature names are
+    saved under a fresh folder of the shared folder."""
     from tillsight.operators import forecasting
+    from tillsight.plans.jobs import save_forecaster
+    from tillsight.session import new_work_dir
 
     result = forecasting.forecast_weekly_sales(clean_feed(spark, data_dir), cutoff="2023-01-01")
+    save_forecaster(result, new_work_dir(spark, "forecast_weekly_sales"))
     return result.scored.select("category", "date", "weekly_sales", "predicted_sales")
 
 
