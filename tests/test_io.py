@@ -2,6 +2,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from tests.rows import clean_df, clean_row
 from tillsight.schema import CLEAN_SCHEMA
 from tillsight.sources import csv as csv_io
@@ -16,9 +18,11 @@ def test_clean_csv_round_trip_keeps_odd_text(spark):
     ]
     out = tempfile.mkdtemp(prefix="csv-") + "/clean"
     csv_io.write_csv(clean_df(spark, rows), out)
-    csv_io.write_csv(clean_df(spark, rows[:1]), out)
+    with pytest.raises(Exception):
+        csv_io.write_csv(clean_df(spark, rows[:1]), out)
+    csv_io.write_csv(clean_df(spark, rows[:1]), out, replace=True)
     assert csv_io.read_typed_csv(spark, out, CLEAN_SCHEMA).count() == 1
-    csv_io.write_csv(clean_df(spark, rows), out)
+    csv_io.write_csv(clean_df(spark, rows), out, replace=True)
     back = sorted(tuple(r) for r in csv_io.read_typed_csv(spark, out, CLEAN_SCHEMA).collect())
     assert back == sorted(rows)
 
