@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import WEEKDAY_NAMES
@@ -96,27 +96,74 @@ def category_performance(sales: DataFrame) -> DataFrame:
 def dashboard_overview(sales: DataFrame) -> DataFrame:
     """All overview panels as one long table: (panel, label, measure, value).
 
-    ``sales`` is the already filtered selection.  Each panel aggregates the
-    selection; the union only stacks the small results.
+    ``sales`` is the already filtered selection.  One ``GROUPING SETS``
+    aggregate computes the headline figures, the monthly, payment-method and
+    category totals in a single pass over the selection (one shuffle of
+    partial aggregates); each resulting row then emits its panel entries.
+    The grand-total row also emits a zero for every month of the span, so a
+    final sum over the small result fills empty months.
     """
-    kpis = sales_kpis(sales)
-    kpi_rows = kpis.selectExpr(
-        "stack(4, 'total_sales', total_sales, 'total_profit', total_profit, "
-        "'avg_rating', avg_rating, 'num_transactions', CAST(num_transactions AS DOUBLE)) as (measure, value)"
-    ).select(F.lit("kpi").alias("panel"), F.lit(None).cast("string").alias("label"), "measure", "value")
-    monthly = monthly_revenue(sales).select(
-        F.lit("monthly_revenue").alias("panel"), F.col("month_end").cast("string").alias("label"),
-        F.lit("total").alias("measure"), F.col("total").alias("value"),
+    base = sales.select(
+        F.last_day("date").alias("month_end"),
+        "payment_method",
+        "category",
+        "total",
+        (F.col("total") * F.col("profit_margin")).alias("profit"),
+        "rating",
     )
-    payment = payment_revenue_share(sales).selectExpr(
-        "'payment_revenue' AS panel", "payment_method AS label",
-        "stack(2, 'total', total, 'share', share) as (measure, value)",
+    sets = base.groupingSets([[], ["month_end"], ["payment_method"], ["category"]], "month_end", "payment_method", "category")
+    agg = sets.agg(
+        F.sum("total").alias("t"),
+        F.sum("profit").alias("p"),
+        F.avg("rating").alias("r"),
+        F.count(F.lit(1)).alias("n"),
+        F.min("month_end").alias("lo"),
+        F.max("month_end").alias("hi"),
+        F.grouping_id().alias("gid"),
+    )
+    # grouping_id bits follow the column order (month_end, payment_method,
+    # category); a set's own column is the 0 bit.
+    is_total, is_month, is_payment, is_category = (F.col("gid") == g for g in (7, 3, 5, 6))
+    grand = F.max(F.when(is_total, F.col("t"))).over(Window.partitionBy())
+
+    def entry(panel, label, measure, value):
+        return F.struct(
+            F.lit(panel).alias("panel"), label.cast("string").alias("label"),
+            F.lit(measure).alias("measure"), value.cast("double").alias("value"),
+        )
+
+    none = F.lit(None).cast("string")
+    empty_months = F.transform(
+        F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH")),
+        lambda m: entry("monthly_revenue", F.last_day(m), "total", F.lit(0.0)),
     )
-    category = category_revenue(sales).select(
-        F.lit("category_revenue").alias("panel"), F.col("category").alias("label"),
-        F.lit("total").alias("measure"), F.col("total").alias("value"),
+    entries = (
+        F.when(
+            is_total,
+            F.concat(
+                F.array(
+                    entry("kpi", none, "total_sales", F.col("t")),
+                    entry("kpi", none, "total_profit", F.col("p")),
+                    entry("kpi", none, "avg_rating", F.col("r")),
+                    entry("kpi", none, "num_transactions", F.col("n")),
+                ),
+                F.coalesce(empty_months, F.array().cast("array<struct<panel:string,label:string,measure:string,value:double>>")),
+            ),
+        )
+        .when(is_month, F.array(entry("monthly_revenue", F.col("month_end"), "total", F.col("t"))))
+        .when(
+            is_payment,
+            F.array(
+                entry("payment_revenue", F.col("payment_method"), "total", F.col("t")),
+                entry("payment_revenue", F.col("payment_method"), "share", F.try_divide(F.col("t"), F.col("_grand"))),
+            ),
+        )
+        .when(is_category, F.array(entry("category_revenue", F.col("category"), "total", F.col("t"))))
     )
-    return kpi_rows.unionByName(monthly).unionByName(payment).unionByName(category)
+    # The window spans the few aggregated rows, not the facts.
+    rows = agg.withColumn("_grand", grand).select(F.inline(entries))
+    # Only the month rows meet their zero entries; all other keys are unique.
+    return rows.groupBy("panel", "label", "measure").agg(F.sum("value").alias("value"))
 
 
 # Reference SQL (DuckDB dialect), used by the tests.  ``{clean}`` stands for
