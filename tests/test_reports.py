@@ -63,3 +63,22 @@ def test_shift_counts_order(spark):
     ])
     got = [(r.branch, r.shift, r.num_invoices) for r in reports.branch_shift_counts(sales).collect()]
     assert got == [("A", "Afternoon", 2), ("A", "Evening", 1), ("B", "Morning", 1)]
+
+
+def test_report_answers_equal_the_single_questions(spark):
+    from tests.rows import clean_row as row
+
+    d22, d23 = dt.date(2022, 3, 7), dt.date(2023, 3, 7)
+    sales = clean_df(spark, [
+        row(1, branch="A", category="X", date=d22, price=200.0, rating=8.0, payment="Cash", time="09:00:00"),
+        row(2, branch="A", category="Y", date=d23, price=150.0, rating=8.0, payment="Card", time="19:00:00"),
+        row(3, branch="B", category="X", date=d22, price=50.0, rating=6.5, payment="Cash"),
+        row(4, branch="B", category="X", date=d23, price=60.0, rating=7.5, payment="Cash"),
+    ])
+    report = {(r.question, r.group_key, r.label): r.value for r in reports.business_questions_report(sales).collect()}
+    assert report[("q9_yoy_revenue_decline", "A", "revenue_decrease_ratio")] == 25.0
+    assert report[("distinct_branch_count", None, "n_branches")] == 2.0
+    assert ("q2_top_rated_category", "A", "X") in report and ("q2_top_rated_category", "A", "Y") in report
+    assert report[("q7_preferred_payment", "B", "Cash")] is None
+    assert report[("q8_branch_shift_counts", "A", "Morning")] == 1.0
+    assert report[("q1_payment_summary", "Cash", "no_payments")] == 3.0

@@ -249,3 +249,111 @@ YOY_REVENUE_DECLINE_SQL = """
     ORDER BY revenue_decrease_ratio DESC, branch
     LIMIT 5
 """
+
+
+# All questions from one pass ------------------------------------------------
+
+_DIMENSIONS = ["branch", "category", "city", "payment_method", "day_name", "shift"]
+
+# The grouping of each question's answer.
+_SETS = {
+    "all": [],
+    "payment": ["payment_method"],
+    "branch_category": ["branch", "category"],
+    "branch_day": ["branch", "day_name"],
+    "city_category": ["city", "category"],
+    "category": ["category"],
+    "branch_payment": ["branch", "payment_method"],
+    "branch_shift": ["branch", "shift"],
+    "branch": ["branch"],
+}
+
+
+def _grouping_id(columns: list[str]) -> int:
+    """Spark's grouping_id of a set: one bit per dimension, first dimension
+    most significant, set where the dimension is not grouped."""
+    n = len(_DIMENSIONS)
+    return sum(1 << (n - 1 - i) for i, d in enumerate(_DIMENSIONS) if d not in columns)
+
+
+def business_questions_report(sales: DataFrame, base_year: int = 2022, year: int = 2023, k: int = 5) -> DataFrame:
+    """The nine business questions and the exploratory counts, stacked as
+    (question, group_key, label, value) rows.
+
+    One ``GROUPING SETS`` aggregate reads the table once and computes every
+    question's group figures (partially on each executor, then one shuffle);
+    the small result is written to the shared folder and each question is
+    answered from its own grouping.  The answers equal those of the
+    individual question operators in this module.
+    """
+    from tillsight.session import materialize
+
+    money = F.col("total").cast("decimal(20,6)")
+    base = sales.select(
+        "branch", "category", "city", "payment_method",
+        weekday_name("date").alias("day_name"), day_shift("time").alias("shift"),
+        "quantity", "rating",
+        (F.col("unit_price") * F.col("quantity") * F.col("profit_margin")).alias("profit"),
+        F.when(F.year("date") == base_year, money).alias("last"),
+        F.when(F.year("date") == year, money).alias("current"),
+    )
+    agg = base.groupingSets(list(_SETS.values()), *_DIMENSIONS).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("quantity").alias("qty"),
+        F.min("quantity").alias("min_qty"),
+        F.sum(F.round(F.col("rating") * RATING_SCALE).cast("bigint")).alias("rating_fixed"),
+        F.count("rating").alias("rating_n"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+        F.avg("rating").alias("avg_rating"),
+        F.sum("profit").alias("profit"),
+        F.sum("last").alias("last"),
+        F.sum("current").alias("current"),
+    )
+    agg = materialize(agg, "business_questions")
+
+    def grouping(name: str) -> DataFrame:
+        return agg.where(F.col("gid") == _grouping_id(_SETS[name]))
+
+    def rows(question: str, df: DataFrame, key, label, value) -> DataFrame:
+        return df.select(
+            F.lit(question).alias("question"),
+            key.cast("string").alias("group_key"),
+            label.cast("string").alias("label"),
+            value.cast("double").alias("value"),
+        )
+
+    none = F.lit(None)
+    pay = grouping("payment")
+    mean_rating = (F.col("rating_fixed").cast("double") / F.col("rating_n")) / RATING_SCALE
+    top_category = _keep_top(grouping("branch_category").withColumn("avg", mean_rating), "branch", "avg")
+    busiest = _keep_top(grouping("branch_day"), "branch", "n")
+    preferred = _keep_top(grouping("branch_payment"), "branch", "n")
+    ratio = F.round((F.col("last") - F.col("current")) * 100 / F.col("last"), 2)
+    decline = (
+        grouping("branch")
+        .where(F.col("last").isNotNull() & F.col("current").isNotNull() & (F.col("last") != 0) & (F.col("last") > F.col("current")))
+        .withColumn("ratio", ratio)
+        .orderBy(F.col("ratio").desc(), "branch")
+        .limit(k)
+    )
+    parts = [
+        rows("distinct_branch_count", grouping("branch").agg(F.count(F.lit(1)).alias("c")), none, F.lit("n_branches"), F.col("c")),
+        rows("min_quantity", grouping("all"), none, F.lit("min_quantity"), F.col("min_qty")),
+        rows("payment_counts", pay, F.col("payment_method"), F.lit("no_payments"), F.col("n")),
+        rows("q1_payment_summary", pay, F.col("payment_method"), F.lit("no_payments"), F.col("n")),
+        rows("q1_payment_summary", pay, F.col("payment_method"), F.lit("no_qty_sold"), F.col("qty")),
+        rows("q2_top_rated_category", top_category, F.col("branch"), F.col("category"), F.col("avg")),
+        rows("q3_busiest_weekday", busiest, F.col("branch"), F.col("day_name"), F.col("n")),
+        rows("q4_quantity_by_payment", pay, F.col("payment_method"), F.lit("no_qty_sold"), F.col("qty")),
+        rows("q5_city_category_ratings", grouping("city_category"), F.concat_ws(" | ", "city", "category"), F.lit("avg_rating"), F.col("avg_rating")),
+        rows("q6_category_profit", grouping("category"), F.col("category"), F.lit("total_profit"), F.col("profit")),
+        rows("q7_preferred_payment", preferred, F.col("branch"), F.col("payment_method"), none),
+        rows("q8_branch_shift_counts", grouping("branch_shift"), F.col("branch"), F.col("shift"), F.col("n")),
+        rows("q9_yoy_revenue_decline", decline, F.col("branch"), F.lit("revenue_decrease_ratio"), F.col("ratio")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -313,34 +313,6 @@ def price_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_questions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine business questions and the exploratory counts over the loaded
-    table, stacked as (question, group_key, label, value) rows."""
-    sales = loaded_sales(spark, data_dir)
-
-    def rows(question: str, df: DataFrame, key, label, value) -> DataFrame:
-        return df.select(
-            F.lit(question).alias("question"),
-            key.cast("string").alias("group_key"),
-            label.cast("string").alias("label"),
-            value.cast("double").alias("value"),
-        )
-
-    none = F.lit(None)
-    parts = [
-        rows("distinct_branch_count", reports.distinct_branch_count(sales), none, F.lit("n_branches"), F.col("n_branches")),
-        rows("min_quantity", reports.min_quantity(sales), none, F.lit("min_quantity"), F.col("min_quantity")),
-        rows("payment_counts", reports.payment_counts(sales), F.col("payment_method"), F.lit("no_payments"), F.col("no_payments")),
-        rows("q1_payment_summary", reports.payment_summary(sales), F.col("payment_method"), F.lit("no_payments"), F.col("no_payments")),
-        rows("q1_payment_summary", reports.payment_summary(sales), F.col("payment_method"), F.lit("no_qty_sold"), F.col("no_qty_sold")),
-        rows("q2_top_rated_category", reports.top_rated_category(sales), F.col("branch"), F.col("category"), F.col("avg_rating")),
-        rows("q3_busiest_weekday", reports.busiest_weekday(sales), F.col("branch"), F.col("day_name"), F.col("no_transactions")),
-        rows("q4_quantity_by_payment", reports.quantity_by_payment(sales), F.col("payment_method"), F.lit("no_qty_sold"), F.col("no_qty_sold")),
-        rows("q5_city_category_ratings", reports.city_category_ratings(sales), F.concat_ws(" | ", "city", "category"), F.lit("avg_rating"), F.col("avg_rating")),
-        rows("q6_category_profit", reports.category_profit(sales), F.col("category"), F.lit("total_profit"), F.col("total_profit")),
-        rows("q7_preferred_payment", reports.preferred_payment(sales), F.col("branch"), F.col("preferred_payment_method"), none),
-        rows("q8_branch_shift_counts", reports.branch_shift_counts(sales), F.col("branch"), F.col("shift"), F.col("num_invoices")),
-        rows("q9_yoy_revenue_decline", reports.yoy_revenue_decline(sales), F.col("branch"), F.lit("revenue_decrease_ratio"), F.col("revenue_decrease_ratio")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    table, stacked as (question, group_key, label, value) rows, from one
+    pass over the table."""
+    return reports.business_questions_report(loaded_sales(spark, data_dir), base_year=2022, year=2023, k=5)
