@@ -5,21 +5,21 @@ one task, which is fine for ratings but not for an identifier column at
 scale.  Here each pass counts the candidate values of every target in a fixed
 number of equal-width buckets (one distributed aggregate with map-side
 combine), and only the bucket holding the wanted rank survives to the next
-pass.  Each pass shrinks a target's value range by the bucket count, so a
-handful of passes pins the exact value.  Only the bucket histograms, at most
-``buckets`` rows per target, reach the driver.
+pass.  Each pass shrinks a target's value range by the bucket count, so two
+or three passes pin the exact value.  Only one row per target and pass
+reaches the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.sizing import broadcast_if_small
 
-BUCKETS = 4096
+BUCKETS = 65536
 MAX_PASSES = 200
 
 
@@ -30,6 +30,11 @@ def select_ranks(values: DataFrame, key: str, value: str, targets: list[tuple],
     ``value`` (no nulls or NaN).  ``targets`` lists ``(key_value, rank,
     low, high)`` where ``low``/``high`` are the key's minimum and maximum.
     Returns ``{(key_value, rank): value}``.
+
+    Each pass counts every open target's candidates per bucket, then a
+    running sum over each target's buckets (a window over at most
+    ``buckets`` histogram rows, never over the observations) picks the one
+    bucket holding the wanted rank; only that row per target is collected.
     """
     spark = values.sparkSession
     state = {}
@@ -40,31 +45,32 @@ def select_ranks(values: DataFrame, key: str, value: str, targets: list[tuple],
         if not open_targets:
             break
         spec = spark.createDataFrame(
-            [(i, k, a, b) for i, (k, r, a, b, _) in enumerate(open_targets)],
-            f"_qt int, _qk {dict(values.dtypes)[key]}, _qa double, _qb double",
+            [(i, k, a, b, r - below) for i, (k, r, a, b, below) in enumerate(open_targets)],
+            f"_qt int, _qk {dict(values.dtypes)[key]}, _qa double, _qb double, _qr long",
         )
         v = F.col(value).cast("double")
         bucket = F.least(
             F.floor((v - F.col("_qa")) / (F.col("_qb") - F.col("_qa")) * buckets).cast("int"),
             F.lit(buckets - 1),
         )
-        # One row per open target: broadcast unless there are very many keys.
         hist = (
+            # One row per open target: broadcast unless there are very many keys.
             values.join(broadcast_if_small(spec, known_rows=len(open_targets)), (F.col(key) == F.col("_qk")) & v.between(F.col("_qa"), F.col("_qb")))
-            .groupBy("_qt", bucket.alias("_bucket"))
+            .groupBy("_qt", "_qr", bucket.alias("_bucket"))
             .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+        )
+        running = F.sum("n").over(
+            Window.partitionBy("_qt").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        chosen = (
+            hist.withColumn("_upto", running)
+            .where((F.col("_upto") - F.col("n") <= F.col("_qr")) & (F.col("_qr") < F.col("_upto")))
+            .select("_qt", "lo", "hi", (F.col("_upto") - F.col("n")).alias("skipped"))
             .collect()
         )
-        by_target: dict[int, list] = {}
-        for row in hist:
-            by_target.setdefault(row["_qt"], []).append(row)
-        for i, (k, r, a, b, below) in enumerate(open_targets):
-            seen = below
-            for row in sorted(by_target.get(i, []), key=lambda x: x["_bucket"]):
-                if seen + row["n"] > r:
-                    state[(k, r)] = [row["lo"], row["hi"], seen]
-                    break
-                seen += row["n"]
+        for row in chosen:
+            k, r, a, b, below = open_targets[row["_qt"]]
+            state[(k, r)] = [row["lo"], row["hi"], below + row["skipped"]]
     return {target: a for target, (a, b, below) in state.items()}
 
 
