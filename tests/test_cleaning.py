@@ -1,8 +1,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
-
 from tests.rows import raw_df, raw_row
 from tillsight.functions.parsing import clock_hour, day_shift, parse_day_first_date, parse_price
 from tillsight.operators import cleaning

@@ -89,10 +89,6 @@ def after_dedup(condition: Column) -> Column:
     return F.when(F.col("_copies") > 0, condition)
 
 
-def _parsed_distinct_rows(raw: DataFrame) -> DataFrame:
-    return distinct_parsed_rows(raw)
-
-
 def _to_clean(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
     good = parsed.where(after_dedup(F.col("_price").isNotNull() & F.col("_sale_date").isNotNull()))
     return good.select(
@@ -124,12 +120,12 @@ def _to_quarantine(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Typed, de-duplicated, complete sale lines with a line total."""
-    return _to_clean(_parsed_distinct_rows(raw))
+    return _to_clean(distinct_parsed_rows(raw))
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Distinct complete raw rows whose price or date does not parse, with the reason."""
-    return _to_quarantine(_parsed_distinct_rows(raw))
+    return _to_quarantine(distinct_parsed_rows(raw))
 
 
 def clean_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -138,7 +134,7 @@ def clean_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Callers that write both should persist or checkpoint the raw input (or
     the parsed frame) so the de-duplication shuffle runs once.
     """
-    parsed = _parsed_distinct_rows(raw)
+    parsed = distinct_parsed_rows(raw)
     return _to_clean(parsed), _to_quarantine(parsed)
 
 

@@ -18,10 +18,10 @@ def rating_distribution(sales: DataFrame, by: str = "payment_method", value: str
     """Box-plot statistics of a measure per group.
 
     Quartiles interpolate linearly between closest ranks and are exact (see
-    ``quantiles``).  The 1.5 x IQR fences go back to the executors as a
-    table with one row per group (broadcast while groups are few), and
-    whiskers and outlier counts are one
-    conditional aggregate.  Whiskers never fall inside the box.
+    ``quantiles``).  The 1.5 x IQR fences go back to the executors as a table
+    with one row per group (broadcast while groups are few), and whiskers and
+    outlier counts are one conditional aggregate.  Whiskers never fall inside
+    the box.
     """
     spark = sales.sparkSession
     values = sales.select(F.col(by).alias("_k"), F.col(value).cast("double").alias("_v")).where(

@@ -8,7 +8,6 @@ caller acts on the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillsight.operators import (
     cleaning,
