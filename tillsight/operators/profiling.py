@@ -7,6 +7,8 @@ per profile and only the columns a profile names are read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,49 +66,48 @@ def describe_numeric(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles of
     every numeric column, over values that are neither null nor NaN.
 
-    Moments come from one aggregate; the quartiles from the exact, bounded
-    memory rank selection in ``quantiles``.  Only the per-column summary rows
-    and bucket histograms reach the driver.
+    Moments come from one wide aggregate.  The quartiles come from the exact,
+    bounded-memory rank selection in ``quantiles`` over a union of one
+    (column_name, value) select per column: the selection filters on the
+    column name, which prunes whole union branches, so a pass reads only the
+    columns that still have open targets.  Only one summary row per column
+    and one row per target and pass reach the driver.
     """
     spark = df.sparkSession
     numeric = [
         f.name for f in df.schema.fields
         if isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType, T.DoubleType, T.FloatType))
     ]
-    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in numeric)
-    long = df.selectExpr(f"stack({len(numeric)}, {pairs}) as (column_name, value)").where(
-        F.col("value").isNotNull() & ~F.isnan("value")
-    )
+
+    def present(c):
+        v = F.col(f"`{c}`").cast("double")
+        return F.when(v.isNotNull() & ~F.isnan(v), v)
+
+    wide = df.agg(
+        *[
+            agg(present(c)).alias(f"{name}_{i}")
+            for i, c in enumerate(numeric)
+            for name, agg in (("count", F.count), ("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max))
+        ]
+    ).first()
     moments = {
-        r["column_name"]: r
-        for r in long.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-        ).collect()
+        c: {name: wide[f"{name}_{i}"] for name in ("count", "mean", "std", "min", "max")} for i, c in enumerate(numeric)
     }
-    counts = {c: (moments[c]["count"] if c in moments else 0) for c in numeric}
-    lows = {c: moments[c]["min"] if c in moments else None for c in numeric}
-    highs = {c: moments[c]["max"] if c in moments else None for c in numeric}
-    q = interpolated_quantiles(long, "column_name", "value", QUARTILES, counts, lows, highs)
-    rows = []
-    for c in numeric:
-        m = moments.get(c)
-        rows.append(
-            (
-                c,
-                counts[c],
-                m["mean"] if m else None,
-                m["std"] if m else None,
-                m["min"] if m else None,
-                q[(c, 0.25)],
-                q[(c, 0.5)],
-                q[(c, 0.75)],
-                m["max"] if m else None,
-            )
-        )
+    branches = [
+        df.select(F.lit(c).alias("column_name"), present(c).alias("value")).where(F.col("value").isNotNull())
+        for c in numeric
+    ]
+    long = reduce(lambda a, b: a.unionByName(b), branches)
+    counts = {c: moments[c]["count"] for c in numeric}
+    q = interpolated_quantiles(
+        long, "column_name", "value", QUARTILES, counts,
+        {c: moments[c]["min"] for c in numeric}, {c: moments[c]["max"] for c in numeric},
+    )
+    rows = [
+        (c, counts[c], moments[c]["mean"], moments[c]["std"], moments[c]["min"],
+         q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)], moments[c]["max"])
+        for c in numeric
+    ]
     schema = (
         "column_name string, count bigint, mean double, std double, min double, "
         "p25 double, p50 double, p75 double, max double"

@@ -53,9 +53,11 @@ def select_ranks(values: DataFrame, key: str, value: str, targets: list[tuple],
             F.floor((v - F.col("_qa")) / (F.col("_qb") - F.col("_qa")) * buckets).cast("int"),
             F.lit(buckets - 1),
         )
+        open_keys = sorted({k for k, *_ in open_targets}, key=str)
         hist = (
             # One row per open target: broadcast unless there are very many keys.
-            values.join(broadcast_if_small(spec, known_rows=len(open_targets)), (F.col(key) == F.col("_qk")) & v.between(F.col("_qa"), F.col("_qb")))
+            values.where(F.col(key).isin(open_keys))
+            .join(broadcast_if_small(spec, known_rows=len(open_targets)), (F.col(key) == F.col("_qk")) & v.between(F.col("_qa"), F.col("_qb")))
             .groupBy("_qt", "_qr", bucket.alias("_bucket"))
             .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
         )
