@@ -20,7 +20,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.parsing import clock_seconds
 from tillsight.schema import CLEAN_COLUMNS
-from tillsight.streaming.feed import BATCH, MONTH, distinct_parsed, earlier_rows, month_of, to_clean, write_batch
+from tillsight.streaming.feed import (
+    BATCH,
+    MONTH,
+    SEEN_TABLE_SCHEMA,
+    distinct_parsed,
+    earlier_rows,
+    month_of,
+    to_clean,
+    write_batch,
+)
 
 
 def _late(received_at: str, hours: int):
@@ -36,7 +45,7 @@ def revenue_batch(batch: DataFrame, batch_id: int, state_dir: str, late_after_ho
     clean = to_clean(distinct_parsed(batch)).withColumn(MONTH, month_of("date")).persist()
     try:
         months = [r[0] for r in clean.select(MONTH).distinct().collect()]
-        earlier = earlier_rows(spark, seen_dir, batch_id, months)
+        earlier = earlier_rows(spark, seen_dir, batch_id, months, SEEN_TABLE_SCHEMA)
         if earlier is None:
             changes = clean.select("*", F.lit(None).cast("timestamp").alias("_prev"))
         else:
@@ -73,7 +82,8 @@ def start_daily_revenue_stream(
 
 def read_daily_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
     """The running table: per store and day, revenue, lines and late lines."""
-    deltas = spark.read.option("basePath", f"{state_dir}/deltas").parquet(f"{state_dir}/deltas")
+    schema = "branch string, date date, revenue double, n_lines bigint, n_late bigint, batch_id int"
+    deltas = spark.read.schema(schema).option("basePath", f"{state_dir}/deltas").parquet(f"{state_dir}/deltas")
     return deltas.groupBy("branch", "date").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("n_lines").cast("bigint").alias("n_lines"),

@@ -17,11 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import after_dedup, distinct_parsed_rows
-from tillsight.schema import CLEAN_COLUMNS, EXPORT_COLUMNS, RAW_SCHEMA
+from pyspark.sql import types as T
+
+from tillsight.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, EXPORT_COLUMNS, EXPORT_SCHEMA, RAW_SCHEMA
 
 BATCH = "batch_id"
 MONTH = "sale_month"
 
+_PARTS = [T.StructField(MONTH, T.IntegerType()), T.StructField(BATCH, T.IntegerType())]
+
+# Schemas of the batch-partitioned tables the jobs write.  Declaring them
+# lets a table whose batches all came out empty be read as empty.
+CLEAN_TABLE_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + _PARTS)
+QUARANTINE_TABLE_SCHEMA = T.StructType(EXPORT_SCHEMA.fields + [T.StructField("reason", T.StringType())] + _PARTS)
+SEEN_TABLE_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("received_at", T.TimestampType())] + _PARTS)
+MANIFEST_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField(BATCH, T.IntegerType())])
+
 
 def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Landed Parquet export files as a stream, oldest files first.  Files
@@ -92,16 +103,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """Rows written so far, or None when nothing has been written."""
     if not _exists(spark, path):
         return None
-    return spark.read.option("basePath", path).parquet(path)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def earlier_rows(spark: SparkSession, path: str, batch_id: int, months: list[int]) -> DataFrame | None:
+def earlier_rows(
+    spark: SparkSession, path: str, batch_id: int, months: list[int], schema: T.StructType
+) -> DataFrame | None:
     """Rows of earlier batches in the given sale months (partition pruned)."""
-    existing = read_partitioned(spark, path)
+    existing = read_partitioned(spark, path, schema)
     if existing is None:
         return None
     return existing.where((F.col(BATCH) < batch_id) & F.col(MONTH).isin(months))
@@ -111,7 +124,7 @@ def new_clean_rows(spark: SparkSession, clean: DataFrame, table_dir: str, batch_
     """Clean rows of this batch not already written by an earlier batch."""
     clean = clean.withColumn(MONTH, month_of("date"))
     months = [r[0] for r in clean.select(MONTH).distinct().collect()]
-    earlier = earlier_rows(spark, table_dir, batch_id, months)
+    earlier = earlier_rows(spark, table_dir, batch_id, months, CLEAN_TABLE_SCHEMA)
     if earlier is None:
         return clean
     return clean.join(earlier.select(*CLEAN_COLUMNS, MONTH), CLEAN_COLUMNS + [MONTH], "left_anti")
@@ -119,7 +132,7 @@ def new_clean_rows(spark: SparkSession, clean: DataFrame, table_dir: str, batch_
 
 def read_clean_table(spark: SparkSession, table_dir: str, through_batch: int | None = None) -> DataFrame:
     """The clean table written so far, in the clean schema."""
-    df = spark.read.option("basePath", table_dir).parquet(table_dir)
+    df = spark.read.schema(CLEAN_TABLE_SCHEMA).option("basePath", table_dir).parquet(table_dir)
     if through_batch is not None:
         df = df.where(F.col(BATCH) <= through_batch)
     return df.select(*CLEAN_COLUMNS)

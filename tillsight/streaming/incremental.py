@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tillsight.schema import EXPORT_COLUMNS
 from tillsight.streaming.feed import (
     BATCH,
+    MANIFEST_SCHEMA,
     MONTH,
+    QUARANTINE_TABLE_SCHEMA,
     distinct_parsed,
     earlier_rows,
     new_clean_rows,
@@ -29,7 +31,7 @@ from tillsight.streaming.feed import (
 
 
 def last_committed_run(spark: SparkSession, manifest_dir: str) -> int | None:
-    manifest = read_partitioned(spark, manifest_dir)
+    manifest = read_partitioned(spark, manifest_dir, MANIFEST_SCHEMA)
     if manifest is None:
         return None
     return manifest.agg(F.max(BATCH)).first()[0]
@@ -41,7 +43,7 @@ def ingest_new_files(
     """Process landed rows from unprocessed files; return the last committed run id."""
     last = last_committed_run(spark, manifest_dir)
     run_id = 0 if last is None else last + 1
-    manifest = read_partitioned(spark, manifest_dir)
+    manifest = read_partitioned(spark, manifest_dir, MANIFEST_SCHEMA)
     new = landed if manifest is None else landed.join(manifest.select("source_file"), "source_file", "left_anti")
     if new.limit(1).count() == 0:
         return last
@@ -50,7 +52,7 @@ def ingest_new_files(
         clean = new_clean_rows(spark, to_clean(parsed).drop("received_at"), table_dir, run_id)
         write_batch(clean.withColumn(BATCH, F.lit(run_id)), table_dir, [MONTH, BATCH])
         quarantine = to_quarantine(parsed).drop("received_at").withColumn(MONTH, F.lit(0))
-        earlier = earlier_rows(spark, quarantine_dir, run_id, [0])
+        earlier = earlier_rows(spark, quarantine_dir, run_id, [0], QUARANTINE_TABLE_SCHEMA)
         if earlier is not None:
             keys = EXPORT_COLUMNS + ["reason", MONTH]
             quarantine = quarantine.join(earlier.select(*keys), keys, "left_anti")
