@@ -81,7 +81,8 @@ def weekday_revenue(sales: DataFrame) -> DataFrame:
     spark = sales.sparkSession
     days = spark.createDataFrame(list(enumerate(WEEKDAY_NAMES)), "day_index int, day_name string")
     per_day = sales.groupBy(F.weekday("date").alias("day_index")).agg(F.sum("total").alias("total"))
-    return broadcast_if_small(days, known_rows=7).join(per_day, "day_index", "left").select("day_index", "day_name", "total").orderBy("day_index")
+    # At most seven totals: the small side of the join is broadcast.
+    return days.join(broadcast_if_small(per_day, known_rows=7), "day_index", "left").select("day_index", "day_name", "total").orderBy("day_index")
 
 
 def category_performance(sales: DataFrame) -> DataFrame:
