@@ -1,4 +1,4 @@
-"""Checks on the stored sf0.01 tables for queries that have no reference SQL:
+"""Checks on the stored sf0.01 tables for queries that have no check SQL:
 sketches against exact answers, model properties, and result laws."""
 
 import datetime as dt

@@ -209,7 +209,7 @@ def invoice_conflicts(sales: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used by the tests to
+# Check SQL (DuckDB dialect) over the stored tables, used by the tests to
 # check the Spark operators against an independent engine.
 
 EXPORT_COLUMN_LIST_SQL = (

@@ -248,7 +248,7 @@ def time_split(df: DataFrame, cutoff: str = "2023-01-01") -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect), used by the tests; ``{clean}`` stands for
+# Check SQL (DuckDB dialect), used by the tests; ``{clean}`` stands for
 # the clean rows.
 
 BRANCH_KPIS_SQL = """

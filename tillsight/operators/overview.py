@@ -167,8 +167,8 @@ def dashboard_overview(sales: DataFrame) -> DataFrame:
     return rows.groupBy("panel", "label", "measure").agg(F.sum("value").alias("value"))
 
 
-# Reference SQL (DuckDB dialect), used by the tests.  ``{clean}`` stands for
-# the clean rows and is filled in by ``reference_sql``.
+# Check SQL (DuckDB dialect), used by the tests.  ``{clean}`` stands for
+# the clean rows and is filled in by ``check_sql``.
 
 DATE_BOUNDS_SQL = "SELECT min(date) AS min_date, max(date) AS max_date FROM ({clean})"
 

@@ -52,7 +52,7 @@ def price_scenarios(
     )
 
 
-# Reference SQL (DuckDB dialect), used by the tests; ``{clean}`` stands for
+# Check SQL (DuckDB dialect), used by the tests; ``{clean}`` stands for
 # the clean rows.
 
 CATEGORY_PRICE_BASELINE_SQL = """

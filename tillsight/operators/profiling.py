@@ -125,7 +125,7 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -
     return df.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in keys]).limit(n)
 
 
-# Reference SQL (DuckDB dialect) over the raw feed, used by the tests.
+# Check SQL (DuckDB dialect) over the raw feed, used by the tests.
 
 _DUCKDB_TYPE_NAMES = (
     "CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' "

@@ -161,7 +161,7 @@ def yoy_revenue_decline(
     )
 
 
-# Reference SQL (DuckDB dialect) over the loaded table, used by the tests.
+# Check SQL (DuckDB dialect) over the loaded table, used by the tests.
 
 DISTINCT_BRANCH_COUNT_SQL = "SELECT count(DISTINCT branch) AS n_branches FROM loaded_transactions"
 

@@ -1,4 +1,4 @@
-"""Reference SQL for each query that has one, keyed by query name.
+"""Check SQL for each query that has one, keyed by query name.
 
 The statements are DuckDB SQL over the stored tables registered as views
 under their own names.  They restate what each query returns independently
@@ -8,7 +8,7 @@ of the Spark plans and serve as the tests' second opinion.
 from tillsight.operators import cleaning, features, overview, pricing, profiling, reports, stats
 from tillsight.plans import jobs
 
-REFERENCE_SQL = {
+CHECK_SQL = {
     "clean_sales": cleaning.CLEAN_SALES_SQL,
     "cleaning_audit": cleaning.CLEANING_AUDIT_SQL,
     "drop_duplicate_rows": cleaning.DROP_DUPLICATE_ROWS_SQL,
@@ -67,9 +67,9 @@ _OVER_CLEAN = {
     "price_scenarios": pricing.PRICE_SCENARIOS_SQL,
 }
 
-REFERENCE_SQL.update({name: sql.replace("{clean}", _CLEAN) for name, sql in _OVER_CLEAN.items()})
+CHECK_SQL.update({name: sql.replace("{clean}", _CLEAN) for name, sql in _OVER_CLEAN.items()})
 
-REFERENCE_SQL.update(
+CHECK_SQL.update(
     {
         "write_clean_csv": jobs.WRITE_CLEAN_CSV_SQL,
         "load_database_table": jobs.LOAD_DATABASE_TABLE_SQL,

@@ -26,8 +26,42 @@ DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 DERBY_VARCHAR_MAX = 32672
 
 
+# Default port of each supported database type.
+DEFAULT_PORTS = {"postgresql": 5432, "mysql": 3306}
+
+# How an existing table is treated: replaced, appended to, or an error.
+IF_EXISTS_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+
+
+def url_from_environment(env=None) -> str | None:
+    """JDBC URL from ``DB_TYPE`` (postgresql or mysql, any case; postgresql
+    when unset), ``DB_HOST``, ``DB_PORT`` (the type's default when unset) and
+    ``DB_NAME``; None when ``DB_HOST`` is unset.  Credentials stay out of the
+    URL and are passed as connection properties from ``DB_USER`` and
+    ``DB_PASSWORD``."""
+    env = os.environ if env is None else env
+    host = env.get("DB_HOST")
+    if not host:
+        return None
+    kind = (env.get("DB_TYPE") or "postgresql").lower()
+    kind = "postgresql" if kind == "postgres" else kind
+    if kind not in DEFAULT_PORTS:
+        raise ValueError(f"unsupported DB_TYPE {kind!r}: use postgresql or mysql")
+    port = env.get("DB_PORT") or DEFAULT_PORTS[kind]
+    return f"jdbc:{kind}://{host}:{port}/{env.get('DB_NAME', '')}"
+
+
 def database_url(spark: SparkSession) -> str:
-    return spark.conf.get(JDBC_URL_SETTING, None) or EMBEDDED_URL
+    """The reporting database: the session setting, else the environment,
+    else the embedded database."""
+    return spark.conf.get(JDBC_URL_SETTING, None) or url_from_environment() or EMBEDDED_URL
+
+
+def load_table(df: DataFrame, url: str, table: str, if_exists: str = "replace") -> None:
+    """Load rows into a table; ``if_exists`` is ``replace``, ``append`` or ``fail``."""
+    if if_exists not in IF_EXISTS_MODES:
+        raise ValueError(f"if_exists must be one of {sorted(IF_EXISTS_MODES)}")
+    write_table(df, url, table, mode=IF_EXISTS_MODES[if_exists])
 
 
 def _options(url: str, table: str) -> dict:
