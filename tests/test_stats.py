@@ -99,3 +99,18 @@ def test_preview_orders_by_every_column(spark):
     sales = clean_df(spark, [clean_row(i % 3, branch=chr(70 - i)) for i in range(8)])
     got = [(r.invoice_id, r.branch) for r in profiling.preview_rows(sales).collect()]
     assert got == sorted(got)[:5] and len(got) == 5
+
+
+def test_spelling_variants_and_arrival_delays(spark):
+    from tillsight.operators import quality
+
+    sales = clean_df(spark, [clean_row(1, category="Toys"), clean_row(2, category="toys "), clean_row(3, category="Food")])
+    got = sorted((r.column_name, r.value, r.n_rows) for r in quality.spelling_variants(sales).collect())
+    assert got == [("category", "Toys", 1), ("category", "toys ", 1)]
+    arrival = dt.datetime(2023, 1, 4, 12, 0, 0, 500000)
+    raw = raw_df(spark, [
+        raw_row(1, date="02/01/2023", time="12:00", received_at=arrival),
+        raw_row(2, date="02/01/2023", time="12:00", received_at=dt.datetime(2023, 1, 2, 13)),
+    ])
+    r = quality.arrival_delays(raw).first()
+    assert (r.n_lines, r.n_late) == (2, 1) and abs(r.max_delay_hours - (48 + 0.5 / 3600)) < 1e-9

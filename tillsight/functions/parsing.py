@@ -96,3 +96,12 @@ def day_shift(time_col) -> Column:
         .when(hour < 18, F.lit("Afternoon"))
         .otherwise(F.lit("Evening"))
     )
+
+
+def delay_micros(received_at, date_col="date", time_col="time") -> Column:
+    """Microseconds from the sale moment (sale date plus till time, read as
+    UTC; an unreadable time counts as midnight) to the arrival time."""
+    sale_moment = F.unix_micros(_col(date_col).cast("timestamp")) + F.coalesce(
+        clock_seconds(time_col), F.lit(0)
+    ).cast("bigint") * 1_000_000
+    return F.unix_micros(_col(received_at)) - sale_moment

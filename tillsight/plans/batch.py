@@ -15,6 +15,7 @@ from tillsight.operators import (
     overview,
     pricing,
     profiling,
+    quality,
     reports,
     segmentation,
     stats,
@@ -315,3 +316,14 @@ def business_questions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table, stacked as (question, group_key, label, value) rows, from one
     pass over the table."""
     return reports.business_questions_report(loaded_sales(spark, data_dir), base_year=2022, year=2023, k=5)
+
+
+# Data quality ---------------------------------------------------------------
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.spelling_variants(clean_feed(spark, data_dir))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.arrival_delays(read_pos_transactions(spark, data_dir), late_after_hours=48)

@@ -5,7 +5,7 @@ under their own names.  They restate what each query returns independently
 of the Spark plans and serve as the tests' second opinion.
 """
 
-from tillsight.operators import cleaning, features, overview, pricing, profiling, reports, stats
+from tillsight.operators import cleaning, features, overview, pricing, profiling, quality, reports, stats
 from tillsight.plans import jobs
 
 CHECK_SQL = {
@@ -65,6 +65,7 @@ _OVER_CLEAN = {
     "time_split": features.TIME_SPLIT_SQL,
     "category_price_baseline": pricing.CATEGORY_PRICE_BASELINE_SQL,
     "price_scenarios": pricing.PRICE_SCENARIOS_SQL,
+    "spelling_variants": quality.SPELLING_VARIANTS_SQL,
 }
 
 CHECK_SQL.update({name: sql.replace("{clean}", _CLEAN) for name, sql in _OVER_CLEAN.items()})
@@ -76,3 +77,22 @@ CHECK_SQL.update(
         "etl_job": jobs.ETL_JOB_SQL,
     }
 )
+
+
+def _with_first_arrival() -> str:
+    """Clean rows with the earliest arrival among their raw copies."""
+    return f"""
+    SELECT invoice_id, Branch AS branch, City AS city, category, price_value AS unit_price, quantity,
+           sale_date AS date, time, payment_method, rating, profit_margin,
+           price_value * quantity AS total, received_at
+    FROM (
+      SELECT *, {cleaning.PRICE_VALUE_SQL} AS price_value, {cleaning.SALE_DATE_SQL} AS sale_date
+      FROM (SELECT invoice_id, Branch, City, category, unit_price, quantity, date, time,
+                   payment_method, rating, profit_margin, min(received_at) AS received_at
+            FROM pos_transactions WHERE {cleaning.COMPLETE_ROW_PREDICATE_SQL} GROUP BY ALL)
+    )
+    WHERE price_value IS NOT NULL AND sale_date IS NOT NULL
+    """
+
+
+CHECK_SQL["arrival_delays"] = quality.ARRIVAL_DELAYS_SQL.format(earliest=_with_first_arrival())

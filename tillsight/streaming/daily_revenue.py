@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.functions.parsing import clock_seconds
+from tillsight.functions.parsing import delay_micros
 from tillsight.schema import CLEAN_COLUMNS
 from tillsight.streaming.feed import (
     BATCH,
@@ -33,10 +33,7 @@ from tillsight.streaming.feed import (
 
 
 def _late(received_at: str, hours: int):
-    sale_moment = F.timestamp_seconds(
-        F.unix_timestamp(F.col("date").cast("timestamp")) + F.coalesce(clock_seconds("time"), F.lit(0))
-    )
-    return (F.unix_timestamp(F.col(received_at)) - F.unix_timestamp(sale_moment)) > hours * 3600
+    return delay_micros(received_at) > hours * 3_600_000_000
 
 
 def revenue_batch(batch: DataFrame, batch_id: int, state_dir: str, late_after_hours: int = 48) -> None:
