@@ -79,7 +79,10 @@ def weekday_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per weekday, always seven rows from Monday (0); a day without
     sales has a null total."""
     spark = sales.sparkSession
-    days = spark.createDataFrame(list(enumerate(WEEKDAY_NAMES)), "day_index int, day_name string")
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    days = spark.range(7).select(
+        F.col("id").cast("int").alias("day_index"), F.element_at(names, (F.col("id") + 1).cast("int")).alias("day_name")
+    )
     per_day = sales.groupBy(F.weekday("date").alias("day_index")).agg(F.sum("total").alias("total"))
     # At most seven totals: the small side of the join is broadcast.
     return days.join(broadcast_if_small(per_day, known_rows=7), "day_index", "left").select("day_index", "day_name", "total").orderBy("day_index")

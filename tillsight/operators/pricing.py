@@ -30,13 +30,16 @@ def price_scenarios(
     are reduced to one row per category before the join.
     """
     spark = sales.sparkSession
-    steps = spark.createDataFrame([(int(c),) for c in changes], "price_change_pct int")
+    values = [int(c) for c in changes]
+    steps = spark.range(len(values)).select(
+        F.element_at(F.array(*[F.lit(v) for v in values]), (F.col("id") + 1).cast("int")).alias("price_change_pct")
+    )
     base = category_price_baseline(sales).join(broadcast_if_small(elasticities), "category")
     p = F.col("price_change_pct") / 100.0
     q = p * F.col("elasticity")
     proj_qty = F.col("total_qty") * (1 + q)
     proj_rev = F.col("current_rev") * (1 + p) * (1 + q)
-    return base.crossJoin(broadcast_if_small(steps, known_rows=len(changes))).select(
+    return base.crossJoin(broadcast_if_small(steps, known_rows=len(values))).select(
         "category",
         "price_change_pct",
         "elasticity",
