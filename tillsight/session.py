@@ -16,7 +16,8 @@ def build_session(app_name: str = "tillsight", master: str | None = None) -> Spa
     coalesces small shuffle partitions at run time, and its skew handling
     splits the oversized partitions a dominant store produces.
     """
-    builder = SparkSession.builder.appName(app_name)
+    # Jobs run unattended: no web UI (and so no extra listening port).
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
