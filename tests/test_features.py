@@ -101,3 +101,9 @@ def test_forecast_error_example(spark):
     assert m.n_rows == 2 and abs(m.rmse - 15.811388) < 1e-6 and abs(m.mape - 0.1) < 1e-12
     c = forecasting.category_forecast_metrics(scored).first()
     assert c.total_actual == 300.0 and abs(c.rmse - m.rmse) < 1e-12
+
+
+def test_branch_category_pivot_is_zero_filled(spark):
+    sales = clean_df(spark, [clean_row(1, branch="A", category="X", price=3.0), clean_row(2, branch="B", category="Y", price=4.0)])
+    got = {r.branch: (r.revenue_x, r.revenue_y) for r in features.branch_category_pivot(sales).collect()}
+    assert got == {"A": (3.0, 0.0), "B": (0.0, 4.0)}

@@ -71,6 +71,18 @@ def branch_category_revenue(sales: DataFrame) -> DataFrame:
     return _zero_filled(branch_category_totals(sales))
 
 
+def branch_category_pivot(sales: DataFrame, categories: list[str] | None = None) -> DataFrame:
+    """Wide revenue cross-tab: one row per store, one column per category
+    (named as the share columns but prefixed ``revenue_``), zero where the
+    store sold nothing in the category."""
+    totals = branch_category_totals(sales)
+    cats = categories if categories is not None else distinct_categories(totals)
+    names = {c: "revenue_" + n[len("share_"):] for c, n in share_column_names(cats).items()}
+    return totals.groupBy("branch").agg(
+        *[F.coalesce(F.sum(F.when(F.col("category") == F.lit(c), F.col("revenue"))), F.lit(0.0)).alias(names[c]) for c in cats]
+    )
+
+
 def _shares(revenue: DataFrame) -> DataFrame:
     store_total = F.sum("revenue").over(Window.partitionBy("branch"))
     return revenue.select("branch", "category", F.try_divide(F.col("revenue"), store_total).alias("share"))

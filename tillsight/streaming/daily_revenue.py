@@ -10,6 +10,9 @@ flag), records them in a ``seen`` table and writes the change to the daily
 figures as a delta partition.  The running table is the sum of the deltas,
 which is exact whatever order the files arrive in.  Both writes are
 partitioned by batch id, so a replayed batch replaces its own output.
+
+There is no watermark: a watermark would finalise a day and then drop rows
+arriving after it, while late rows must still count.
 """
 
 from __future__ import annotations
