@@ -6,9 +6,10 @@ or date does not parse.  Rows that share an invoice number but differ in any
 value are all kept; text is never trimmed or case-folded.
 
 Scale notes: whole-row de-duplication is one hash aggregate over the export
-columns with a map-side partial aggregate, so repeated copies collapse before
-the shuffle.  The completeness filter only reads row values, so it runs before
-the shuffle as well.  Parsing is built-in expressions inside whole-stage code.
+columns with a map-side partial aggregate, so copies within a task collapse
+before the shuffle.  The completeness filter only reads row values, so it runs
+before the shuffle as well.  Parsing (built-in expressions inside whole-stage
+code) runs after it, once per distinct row (see ``after_dedup``).
 """
 
 from __future__ import annotations
@@ -89,7 +90,8 @@ def after_dedup(condition: Column) -> Column:
     return F.when(F.col("_copies") > 0, condition)
 
 
-def _to_clean(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
+def to_clean_rows(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Clean-schema rows of a parsed frame whose price and date parsed."""
     good = parsed.where(after_dedup(F.col("_price").isNotNull() & F.col("_sale_date").isNotNull()))
     return good.select(
         F.col("invoice_id"),
@@ -108,7 +110,8 @@ def _to_clean(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
     )
 
 
-def _to_quarantine(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
+def to_quarantine_rows(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Export rows of a parsed frame whose price or date did not parse, with the reason."""
     bad = parsed.where(after_dedup(F.col("_price").isNull() | F.col("_sale_date").isNull()))
     reason = F.concat_ws(
         ",",
@@ -120,12 +123,12 @@ def _to_quarantine(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Typed, de-duplicated, complete sale lines with a line total."""
-    return _to_clean(distinct_parsed_rows(raw))
+    return to_clean_rows(distinct_parsed_rows(raw))
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Distinct complete raw rows whose price or date does not parse, with the reason."""
-    return _to_quarantine(distinct_parsed_rows(raw))
+    return to_quarantine_rows(distinct_parsed_rows(raw))
 
 
 def clean_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -135,7 +138,7 @@ def clean_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     the parsed frame) so the de-duplication shuffle runs once.
     """
     parsed = distinct_parsed_rows(raw)
-    return _to_clean(parsed), _to_quarantine(parsed)
+    return to_clean_rows(parsed), to_quarantine_rows(parsed)
 
 
 def clean_sales_with_arrival(raw: DataFrame, how: str = "min") -> DataFrame:
@@ -143,7 +146,7 @@ def clean_sales_with_arrival(raw: DataFrame, how: str = "min") -> DataFrame:
     time among the raw copies that produced each row, as ``received_at``."""
     agg = F.min if how == "min" else F.max
     parsed = distinct_parsed_rows(raw, agg("received_at").alias("received_at"))
-    return _to_clean(parsed, extra=["received_at"])
+    return to_clean_rows(parsed, extra=["received_at"])
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.cleaning import after_dedup, distinct_parsed_rows
+from tillsight.operators.cleaning import distinct_parsed_rows, to_clean_rows, to_quarantine_rows
 from pyspark.sql import types as T
 
-from tillsight.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, EXPORT_COLUMNS, EXPORT_SCHEMA, RAW_SCHEMA
+from tillsight.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, EXPORT_SCHEMA, RAW_SCHEMA
 
 BATCH = "batch_id"
 MONTH = "sale_month"
@@ -52,32 +52,13 @@ def distinct_parsed(raw: DataFrame) -> DataFrame:
 
 
 def to_clean(parsed: DataFrame) -> DataFrame:
-    ok = parsed.where(after_dedup(F.col("_price").isNotNull() & F.col("_sale_date").isNotNull()))
-    return ok.select(
-        "invoice_id",
-        F.col("Branch").alias("branch"),
-        F.col("City").alias("city"),
-        "category",
-        F.col("_price").alias("unit_price"),
-        "quantity",
-        F.col("_sale_date").alias("date"),
-        "time",
-        "payment_method",
-        "rating",
-        "profit_margin",
-        (F.col("_price") * F.col("quantity")).alias("total"),
-        "received_at",
-    )
+    """Clean rows with their arrival time."""
+    return to_clean_rows(parsed, extra=["received_at"])
 
 
 def to_quarantine(parsed: DataFrame) -> DataFrame:
-    bad = parsed.where(after_dedup(F.col("_price").isNull() | F.col("_sale_date").isNull()))
-    reason = F.concat_ws(
-        ",",
-        F.when(F.col("_price").isNull(), F.lit("price")),
-        F.when(F.col("_sale_date").isNull(), F.lit("date")),
-    )
-    return bad.select(*EXPORT_COLUMNS, reason.alias("reason"), "received_at")
+    """Quarantined rows with their arrival time."""
+    return to_quarantine_rows(parsed, extra=["received_at"])
 
 
 def month_of(date_col: str = "date"):
