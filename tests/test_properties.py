@@ -85,3 +85,41 @@ def test_cleaning_matches_the_rules(spark, rows):
     got = sorted((tuple(r) for r in cleaning.clean_sales(raw).collect()), key=repr)
     assert got == expected_clean
     assert tuple(cleaning.cleaning_audit(raw).first()) == expected_audit
+
+
+def _quantile(sorted_values, p):
+    pos = p * (len(sorted_values) - 1)
+    lo = int(math.floor(pos))
+    hi = min(lo + 1, len(sorted_values) - 1)
+    return sorted_values[lo] + (sorted_values[hi] - sorted_values[lo]) * (pos - lo)
+
+
+grouped_ratings = st.lists(
+    st.tuples(st.sampled_from(["Cash", "Card", "Gift card"]), st.sampled_from([0.0, 1.0, 2.5, 2.5, 5.0, 7.7, 9.9, 10.0, 100.0])),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=grouped_ratings)
+def test_box_plot_matches_sorting(spark, rows):
+    from tests.rows import clean_df, clean_row
+    from tillsight.operators import stats
+
+    sales = clean_df(spark, [clean_row(i, payment=m, rating=v) for i, (m, v) in enumerate(rows)])
+    got = {r.payment_method: r for r in stats.rating_distribution(sales).collect()}
+    groups = {}
+    for m, v in rows:
+        groups.setdefault(m, []).append(v)
+    assert set(got) == set(groups)
+    for m, values in groups.items():
+        values.sort()
+        q1, med, q3 = (_quantile(values, p) for p in (0.25, 0.5, 0.75))
+        lo_fence, hi_fence = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        r = got[m]
+        assert r.n == len(values)
+        assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in ((r.q1, q1), (r.median, med), (r.q3, q3)))
+        assert r.whisker_low == min(min(v for v in values if v >= lo_fence), q1)
+        assert r.whisker_high == max(max(v for v in values if v <= hi_fence), q3)
+        assert r.n_outliers == sum(1 for v in values if v < lo_fence or v > hi_fence)
