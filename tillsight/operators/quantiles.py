@@ -23,11 +23,14 @@ BUCKETS = 65536
 MAX_PASSES = 200
 
 
-def select_ranks(values: DataFrame, key: str, value: str, targets: list[tuple], buckets: int = BUCKETS) -> dict:
+def select_ranks(
+    values: DataFrame, key: str, value: str, targets: list[tuple], buckets: int = BUCKETS, weight: str | None = None
+) -> dict:
     """Values at given 0-based ranks within each key's sorted values.
 
     ``values`` has one row per observation with columns ``key`` and
-    ``value`` (no nulls or NaN).  ``targets`` lists ``(key_value, rank,
+    ``value`` (no nulls or NaN), or, with ``weight``, one row per distinct
+    value carrying its number of observations.  ``targets`` lists ``(key_value, rank,
     low, high)`` where ``low``/``high`` are the key's minimum and maximum.
     Returns ``{(key_value, rank): value}``.
 
@@ -59,7 +62,11 @@ def select_ranks(values: DataFrame, key: str, value: str, targets: list[tuple],
             values.where(F.col(key).isin(open_keys))
             .join(broadcast_if_small(spec, known_rows=len(open_targets)), (F.col(key) == F.col("_qk")) & v.between(F.col("_qa"), F.col("_qb")))
             .groupBy("_qt", "_qr", bucket.alias("_bucket"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+            .agg(
+                (F.sum(weight) if weight else F.count(F.lit(1))).alias("n"),
+                F.min(v).alias("lo"),
+                F.max(v).alias("hi"),
+            )
         )
         running = F.sum("n").over(
             Window.partitionBy("_qt").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -77,7 +84,14 @@ def select_ranks(values: DataFrame, key: str, value: str, targets: list[tuple],
 
 
 def interpolated_quantiles(
-    values: DataFrame, key: str, value: str, probs: list[float], counts: dict, lows: dict, highs: dict
+    values: DataFrame,
+    key: str,
+    value: str,
+    probs: list[float],
+    counts: dict,
+    lows: dict,
+    highs: dict,
+    weight: str | None = None,
 ) -> dict:
     """Quantiles by linear interpolation between closest ranks (position
     ``p * (n - 1)``), per key.  Returns ``{(key_value, p): quantile}``."""
@@ -89,7 +103,7 @@ def interpolated_quantiles(
             pos = p * (n - 1)
             wanted.add((k, math.floor(pos)))
             wanted.add((k, math.ceil(pos)))
-    at = select_ranks(values, key, value, [(k, r, lows[k], highs[k]) for k, r in sorted(wanted, key=str)])
+    at = select_ranks(values, key, value, [(k, r, lows[k], highs[k]) for k, r in sorted(wanted, key=str)], weight=weight)
     out = {}
     for k, n in counts.items():
         for p in probs:

@@ -17,24 +17,29 @@ CORRELATION_COLUMNS = ["unit_price", "quantity", "rating", "profit_margin", "tot
 def rating_distribution(sales: DataFrame, by: str = "payment_method", value: str = "rating") -> DataFrame:
     """Box-plot statistics of a measure per group.
 
-    Quartiles interpolate linearly between closest ranks and are exact (see
-    ``quantiles``).  The 1.5 x IQR fences go back to the executors as a table
-    with one row per group (broadcast while groups are few), and whiskers and
+    The measure is first reduced to (group, value, count) rows, which is
+    small whenever values repeat.  Quartiles interpolate linearly between
+    closest ranks and are exact (see ``quantiles``, with the counts as
+    weights).  The 1.5 x IQR fences go back to the executors as a table with
+    one row per group (broadcast while groups are few), and whiskers and
     outlier counts are one conditional aggregate.  Whiskers never fall inside
     the box.
     """
     spark = sales.sparkSession
-    values = sales.select(F.col(by).alias("_k"), F.col(value).cast("double").alias("_v")).where(
+    observed = sales.select(F.col(by).alias("_k"), F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    # The rank selection reads the values several times; write them once.
-    values = materialize(values, "rating_values")
+    # One row per (group, distinct value) with its count: measures such as
+    # ratings repeat heavily, so this partial aggregate shrinks the data to
+    # groups x distinct values before anything is written or re-read.
+    values = materialize(observed.groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_w")), "rating_values")
     summary = values.groupBy("_k").agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
+        F.sum("_w").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
     ).collect()
     counts = {r["_k"]: r["n"] for r in summary}
     q = interpolated_quantiles(
-        values, "_k", "_v", [0.25, 0.5, 0.75], counts, {r["_k"]: r["lo"] for r in summary}, {r["_k"]: r["hi"] for r in summary}
+        values, "_k", "_v", [0.25, 0.5, 0.75], counts,
+        {r["_k"]: r["lo"] for r in summary}, {r["_k"]: r["hi"] for r in summary}, weight="_w",
     )
     key_type = dict(values.dtypes)["_k"]
     fences = spark.createDataFrame(
@@ -50,7 +55,7 @@ def rating_distribution(sales: DataFrame, by: str = "payment_method", value: str
         .agg(
             F.min(F.when(v >= low_fence, v)).alias("_wl"),
             F.max(F.when(v <= high_fence, v)).alias("_wh"),
-            F.count_if((v < low_fence) | (v > high_fence)).alias("n_outliers"),
+            F.coalesce(F.sum(F.when((v < low_fence) | (v > high_fence), F.col("_w"))), F.lit(0)).cast("bigint").alias("n_outliers"),
         )
     )
     return stats.select(
