@@ -90,7 +90,7 @@ def after_dedup(condition: Column) -> Column:
     return F.when(F.col("_copies") > 0, condition)
 
 
-def to_clean_rows(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
+def to_clean_rows(parsed: DataFrame, extra: list = ()) -> DataFrame:
     """Clean-schema rows of a parsed frame whose price and date parsed."""
     good = parsed.where(after_dedup(F.col("_price").isNotNull() & F.col("_sale_date").isNotNull()))
     return good.select(
@@ -110,7 +110,7 @@ def to_clean_rows(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
     )
 
 
-def to_quarantine_rows(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
+def to_quarantine_rows(parsed: DataFrame, extra: list = ()) -> DataFrame:
     """Export rows of a parsed frame whose price or date did not parse, with the reason."""
     bad = parsed.where(after_dedup(F.col("_price").isNull() | F.col("_sale_date").isNull()))
     reason = F.concat_ws(

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.parsing import delay_micros
-from tillsight.schema import CLEAN_COLUMNS
 from tillsight.streaming.feed import (
     BATCH,
     MONTH,
+    ROW_KEY,
     SEEN_TABLE_SCHEMA,
     distinct_parsed,
     earlier_rows,
@@ -49,8 +49,8 @@ def revenue_batch(batch: DataFrame, batch_id: int, state_dir: str, late_after_ho
         if earlier is None:
             changes = clean.select("*", F.lit(None).cast("timestamp").alias("_prev"))
         else:
-            prev = earlier.groupBy(*CLEAN_COLUMNS, MONTH).agg(F.min("received_at").alias("_prev"))
-            changes = clean.join(prev, CLEAN_COLUMNS + [MONTH], "left").where(
+            prev = earlier.groupBy(*ROW_KEY, MONTH).agg(F.min("received_at").alias("_prev"))
+            changes = clean.join(prev, ROW_KEY + [MONTH], "left").where(
                 F.col("_prev").isNull() | (F.col("received_at") < F.col("_prev"))
             )
         changes = changes.persist()

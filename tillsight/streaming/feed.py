@@ -26,11 +26,20 @@ MONTH = "sale_month"
 
 _PARTS = [T.StructField(MONTH, T.IntegerType()), T.StructField(BATCH, T.IntegerType())]
 
+# The raw price and date texts travel with each clean row: two raw rows that
+# differ only in how the price or date was written are two clean rows, so
+# rows from different batches are matched on these texts as well.
+RAW_TEXTS = ["_price_text", "_date_text"]
+_TEXT_FIELDS = [T.StructField(c, T.StringType()) for c in RAW_TEXTS]
+ROW_KEY = CLEAN_COLUMNS + RAW_TEXTS
+
 # Schemas of the batch-partitioned tables the jobs write.  Declaring them
 # lets a table whose batches all came out empty be read as empty.
-CLEAN_TABLE_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + _PARTS)
+CLEAN_TABLE_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + _TEXT_FIELDS + _PARTS)
 QUARANTINE_TABLE_SCHEMA = T.StructType(EXPORT_SCHEMA.fields + [T.StructField("reason", T.StringType())] + _PARTS)
-SEEN_TABLE_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("received_at", T.TimestampType())] + _PARTS)
+SEEN_TABLE_SCHEMA = T.StructType(
+    CLEAN_SCHEMA.fields + _TEXT_FIELDS + [T.StructField("received_at", T.TimestampType())] + _PARTS
+)
 MANIFEST_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField(BATCH, T.IntegerType())])
 
 
@@ -52,8 +61,11 @@ def distinct_parsed(raw: DataFrame) -> DataFrame:
 
 
 def to_clean(parsed: DataFrame) -> DataFrame:
-    """Clean rows with their arrival time."""
-    return to_clean_rows(parsed, extra=["received_at"])
+    """Clean rows with their raw price and date texts and arrival time."""
+    return to_clean_rows(
+        parsed,
+        extra=[F.col("unit_price").alias("_price_text"), F.col("date").alias("_date_text"), "received_at"],
+    )
 
 
 def to_quarantine(parsed: DataFrame) -> DataFrame:
@@ -102,13 +114,14 @@ def earlier_rows(
 
 
 def new_clean_rows(spark: SparkSession, clean: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
-    """Clean rows of this batch not already written by an earlier batch."""
+    """Clean rows of this batch (with their raw texts) whose raw row was not
+    already written by an earlier batch."""
     clean = clean.withColumn(MONTH, month_of("date"))
     months = [r[0] for r in clean.select(MONTH).distinct().collect()]
     earlier = earlier_rows(spark, table_dir, batch_id, months, CLEAN_TABLE_SCHEMA)
     if earlier is None:
         return clean
-    return clean.join(earlier.select(*CLEAN_COLUMNS, MONTH), CLEAN_COLUMNS + [MONTH], "left_anti")
+    return clean.join(earlier.select(*ROW_KEY, MONTH), ROW_KEY + [MONTH], "left_anti")
 
 
 def read_clean_table(spark: SparkSession, table_dir: str, through_batch: int | None = None) -> DataFrame:
