@@ -40,12 +40,13 @@ def shared_dir(spark: SparkSession) -> str:
     data must not fall back to a machine-local folder, so an unset value is
     an error here.  Tests set it before calling.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or current
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(path)
+    if not current:
+        # Spark adds a folder of its own below the one it is given, so it is set once.
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
