@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import bpe, chat, exact_search, language, licenses, nearest, packing, secrets
+from tillsight.llm import bpe, chat, exact_search, language, licenses, nearest, packing, repeats, secrets
 from tillsight.sources.tables import table_path
 
 #: Byte-level vocabulary in the folder that TOKENIZER_DIR names.
@@ -58,6 +58,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.nearest_by_cosine(_table(spark, data_dir, "embeddings"), _is_query())
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of 400 bytes or more, and a digest of the rest."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.stop - s.start)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of every formatted conversation, read back from its formatted text.
 
