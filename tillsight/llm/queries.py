@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import bpe, chat, exact_search, language, licenses, nearest, packing, repeats, secrets
+from tillsight.llm import bpe, chat, exact_search, language, licenses, nearest, packing, repeats, secrets, similar
 from tillsight.sources.tables import table_path
 
 #: Byte-level vocabulary in the folder that TOKENIZER_DIR names.
@@ -24,6 +24,11 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents share three quarters of their five-word runs, directly or through others."""
+    return similar.link_similar(_table(spark, data_dir, "documents"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 1024 tokens."""
     pieces = packing.pack_documents(_table(spark, data_dir, "documents"), vocabulary_path())
