@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional leading minus, digits, optionally a point
 # followed by more digits.  Thousands separators are not accepted.
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Day-first dates with a one- or two-digit day and month and a four- or
 # two-digit year; two-digit years mean 20yy.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})\z"
 
 # ISO calendar dates.
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 # Clock times H:mm or H:mm:ss.
-CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
 
 
 def _col(c) -> Column:
@@ -101,7 +101,6 @@ def day_shift(time_col) -> Column:
 def delay_micros(received_at, date_col="date", time_col="time") -> Column:
     """Microseconds from the sale moment (sale date plus till time, read as
     UTC; an unreadable time counts as midnight) to the arrival time."""
-    sale_moment = F.unix_micros(_col(date_col).cast("timestamp")) + F.coalesce(
-        clock_seconds(time_col), F.lit(0)
-    ).cast("bigint") * 1_000_000
-    return F.unix_micros(_col(received_at)) - sale_moment
+    # Counted in days, the date means the same in every session time zone.
+    seconds = F.unix_date(_col(date_col)).cast("bigint") * 86_400 + F.coalesce(clock_seconds(time_col), F.lit(0))
+    return F.unix_micros(_col(received_at)) - seconds * 1_000_000

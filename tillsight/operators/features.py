@@ -21,10 +21,6 @@ LAG_COLUMNS = ["lag_1", "lag_2", "lag_3", "lag_4"]
 ROLLING_COLUMNS = ["rolling_mean_4", "rolling_std_4"]
 NUMERIC_FORECAST_FEATURES = LAG_COLUMNS + ROLLING_COLUMNS + ["month", "week_of_year"]
 
-# Categories are a small, fixed domain; more distinct values than this means
-# the column is not a category and the wide layouts would not fit.
-MAX_CATEGORIES = 1000
-
 
 def branch_kpis(sales: DataFrame) -> DataFrame:
     """Five measures per store: revenue, mean line total, plain mean margin,
@@ -95,10 +91,8 @@ def branch_category_shares(sales: DataFrame) -> DataFrame:
 
 
 def distinct_categories(df: DataFrame, col: str = "category") -> list[str]:
-    """Sorted distinct values of a category column, with a size check."""
-    values = [r[0] for r in df.select(col).distinct().limit(MAX_CATEGORIES + 1).collect()]
-    if len(values) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} distinct values in {col}")
+    """Sorted distinct values of a category column, which wide tables have as columns."""
+    values = [r[0] for r in df.select(col).distinct().collect()]
     return sorted(v for v in values if v is not None)
 
 

@@ -13,6 +13,7 @@ reaches the driver.
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from tillsight.functions.sizing import broadcast_if_small
 
 BUCKETS = 65536
-MAX_PASSES = 200
 
 
 def select_ranks(
@@ -43,7 +43,7 @@ def select_ranks(
     state = {}
     for key_value, rank, low, high in targets:
         state[(key_value, rank)] = [float(low), float(high), 0]
-    for _ in range(MAX_PASSES):
+    while True:
         open_targets = [(k, r, a, b, below) for (k, r), (a, b, below) in state.items() if a < b]
         if not open_targets:
             break
@@ -52,10 +52,12 @@ def select_ranks(
             f"_qt int, _qk {dict(values.dtypes)[key]}, _qa double, _qb double, _qr long",
         )
         v = F.col(value).cast("double")
-        bucket = F.least(
-            F.floor((v - F.col("_qa")) / (F.col("_qb") - F.col("_qa")) * buckets).cast("int"),
-            F.lit(buckets - 1),
-        )
+        # Infinite values have buckets of their own at both ends.  Halved bounds keep the
+        # width of any finite range finite.
+        half_low = F.greatest("_qa", F.lit(-sys.float_info.max)) / 2
+        half_width = F.least("_qb", F.lit(sys.float_info.max)) / 2 - half_low
+        inner = F.least(F.floor(F.try_divide(v / 2 - half_low, half_width) * buckets).cast("int"), F.lit(buckets - 1))
+        bucket = F.when(v == -math.inf, -1).when(v == math.inf, buckets).otherwise(F.coalesce(inner, F.lit(0)))
         open_keys = sorted({k for k, *_ in open_targets}, key=str)
         hist = (
             # One row per open target: broadcast unless there are very many keys.
@@ -79,6 +81,8 @@ def select_ranks(
         )
         for row in chosen:
             k, r, a, b, below = open_targets[row["_qt"]]
+            if (row["lo"], row["hi"]) == (a, b):
+                raise ArithmeticError(f"the values between {a} and {b} can't be told apart")
             state[(k, r)] = [row["lo"], row["hi"], below + row["skipped"]]
     return {target: a for target, (a, b, below) in state.items()}
 
@@ -112,5 +116,6 @@ def interpolated_quantiles(
                 continue
             pos = p * (n - 1)
             lo, hi = at[(k, math.floor(pos))], at[(k, math.ceil(pos))]
-            out[(k, p)] = lo + (hi - lo) * (pos - math.floor(pos))
+            part = pos - math.floor(pos)
+            out[(k, p)] = lo if lo == hi or not part else lo + (hi - lo) * part
     return out

@@ -9,23 +9,21 @@ exchange and never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.calendar import weekday_name
 from tillsight.functions.parsing import day_shift
 
-# Fixed-point scale for exact sums of one-decimal ratings.  Integer sums do
-# not depend on the order rows are added, so equal means compare equal and
-# ties between groups are found exactly on any partitioning.
-RATING_SCALE = 10_000
+# Wide enough for every digit of a rating stored as a double.  Decimal sums don't
+# depend on the order rows are added in, so ties between groups are found exactly on
+# any partitioning.
+RATING_TYPE = "decimal(20,16)"
 
 
-def exact_mean(col: str):
-    """Mean of a column summed in fixed point; exact for values with at most
-    four decimals, independent of partitioning."""
-    scaled = F.sum(F.round(F.col(col) * RATING_SCALE).cast("bigint"))
-    return (scaled.cast("double") / F.count(F.col(col))) / RATING_SCALE
+def exact_mean(total: Column, n: Column) -> Column:
+    """The quotient of an exact sum and a count, with over twenty decimals."""
+    return total / n.cast("decimal(12,0)")
 
 
 def _keep_top(df: DataFrame, by: str, measure: str) -> DataFrame:
@@ -92,8 +90,9 @@ def branch_shift_counts(sales: DataFrame) -> DataFrame:
 
 def top_rated_category(sales: DataFrame) -> DataFrame:
     """Per store, every category with the store's best mean rating."""
-    means = sales.groupBy("branch", "category").agg(exact_mean("rating").alias("avg_rating"))
-    return _keep_top(means, "branch", "avg_rating")
+    mean = exact_mean(F.sum(F.col("rating").cast(RATING_TYPE)), F.count("rating"))
+    means = sales.groupBy("branch", "category").agg(mean.alias("avg_rating"))
+    return _keep_top(means, "branch", "avg_rating").withColumn("avg_rating", F.col("avg_rating").cast("double"))
 
 
 def busiest_weekday(sales: DataFrame) -> DataFrame:
@@ -112,6 +111,17 @@ def preferred_payment(sales: DataFrame) -> DataFrame:
     return _keep_top(counts, "branch", "n").select("branch", "preferred_payment_method")
 
 
+def decline_percent() -> Column:
+    """By how many percent ``current`` lies below ``last``, rounded once, half away
+    from zero, to two decimals.
+
+    Decimal division would round to six decimals first, so the hundredths are counted
+    in whole numbers.
+    """
+    hundredths = F.expr("(2 * 10000 * (last - current) + abs(last)) div (2 * abs(last))")
+    return (F.signum("last").cast("int") * hundredths).cast("decimal(20,0)") / 100
+
+
 def yoy_revenue_decline(
     sales: DataFrame, base_year: int = 2022, year: int = 2023, k: int = 5
 ) -> DataFrame:
@@ -136,7 +146,7 @@ def yoy_revenue_decline(
         F.sum(F.when(in_base, money)).alias("last"),
         F.sum(F.when(in_year, money)).alias("current"),
     )
-    ratio = F.round((F.col("last") - F.col("current")) * 100 / F.col("last"), 2)
+    ratio = decline_percent()
     kept = totals.where(
         F.col("last").isNotNull()
         & F.col("current").isNotNull()
@@ -302,7 +312,7 @@ def business_questions_report(sales: DataFrame, base_year: int = 2022, year: int
         F.count(F.lit(1)).alias("n"),
         F.sum("quantity").alias("qty"),
         F.min("quantity").alias("min_qty"),
-        F.sum(F.round(F.col("rating") * RATING_SCALE).cast("bigint")).alias("rating_fixed"),
+        F.sum(F.col("rating").cast(RATING_TYPE)).alias("rating_sum"),
         F.count("rating").alias("rating_n"),
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
@@ -326,11 +336,11 @@ def business_questions_report(sales: DataFrame, base_year: int = 2022, year: int
 
     none = F.lit(None)
     pay = grouping("payment")
-    mean_rating = (F.col("rating_fixed").cast("double") / F.col("rating_n")) / RATING_SCALE
+    mean_rating = exact_mean(F.col("rating_sum"), F.col("rating_n"))
     top_category = _keep_top(grouping("branch_category").withColumn("avg", mean_rating), "branch", "avg")
     busiest = _keep_top(grouping("branch_day"), "branch", "n")
     preferred = _keep_top(grouping("branch_payment"), "branch", "n")
-    ratio = F.round((F.col("last") - F.col("current")) * 100 / F.col("last"), 2)
+    ratio = decline_percent()
     decline = (
         grouping("branch")
         .where(F.col("last").isNotNull() & F.col("current").isNotNull() & (F.col("last") != 0) & (F.col("last") > F.col("current")))
@@ -340,6 +350,7 @@ def business_questions_report(sales: DataFrame, base_year: int = 2022, year: int
     )
     parts = [
         rows("distinct_branch_count", grouping("branch").agg(F.count(F.lit(1)).alias("c")), none, F.lit("n_branches"), F.col("c")),
+        rows("record_count", grouping("all"), none, F.lit("n_records"), F.col("n")),
         rows("min_quantity", grouping("all"), none, F.lit("min_quantity"), F.col("min_qty")),
         rows("payment_counts", pay, F.col("payment_method"), F.lit("no_payments"), F.col("n")),
         rows("q1_payment_summary", pay, F.col("payment_method"), F.lit("no_payments"), F.col("n")),
@@ -347,11 +358,17 @@ def business_questions_report(sales: DataFrame, base_year: int = 2022, year: int
         rows("q2_top_rated_category", top_category, F.col("branch"), F.col("category"), F.col("avg")),
         rows("q3_busiest_weekday", busiest, F.col("branch"), F.col("day_name"), F.col("n")),
         rows("q4_quantity_by_payment", pay, F.col("payment_method"), F.lit("no_qty_sold"), F.col("qty")),
-        rows("q5_city_category_ratings", grouping("city_category"), F.concat_ws(" | ", "city", "category"), F.lit("avg_rating"), F.col("avg_rating")),
+        *[
+            rows("q5_city_category_ratings", grouping("city_category"), F.concat_ws(" | ", "city", "category"), F.lit(measure), F.col(measure))
+            for measure in ("min_rating", "max_rating", "avg_rating")
+        ],
         rows("q6_category_profit", grouping("category"), F.col("category"), F.lit("total_profit"), F.col("profit")),
         rows("q7_preferred_payment", preferred, F.col("branch"), F.col("payment_method"), none),
         rows("q8_branch_shift_counts", grouping("branch_shift"), F.col("branch"), F.col("shift"), F.col("n")),
-        rows("q9_yoy_revenue_decline", decline, F.col("branch"), F.lit("revenue_decrease_ratio"), F.col("ratio")),
+        *[
+            rows("q9_yoy_revenue_decline", decline, F.col("branch"), F.lit(label), F.col(value))
+            for label, value in (("last_year_revenue", "last"), ("current_year_revenue", "current"), ("revenue_decrease_ratio", "ratio"))
+        ],
     ]
     out = parts[0]
     for p in parts[1:]:

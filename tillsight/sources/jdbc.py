@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 # Session setting naming the reporting database; when unset the jobs use an
 # embedded in-memory Derby database inside the Spark driver's JVM.
 JDBC_URL_SETTING = "spark.tillsight.jdbc.url"
+CONNECTIONS_SETTING = "spark.tillsight.jdbc.connections"
+DEFAULT_CONNECTIONS = 8
 EMBEDDED_URL = "jdbc:derby:memory:tillsight;create=true"
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
@@ -83,10 +85,16 @@ def _column_types(df: DataFrame, url: str) -> str | None:
     return ", ".join(f"{c} VARCHAR({DERBY_VARCHAR_MAX})" for c in text) or None
 
 
-def write_table(df: DataFrame, url: str, table: str, mode: str = "overwrite", max_connections: int = 8) -> None:
+def write_table(df: DataFrame, url: str, table: str, mode: str = "overwrite", connections: int | None = None) -> None:
     """Write rows to a database table; ``overwrite`` recreates it, ``append``
-    adds rows (so running an append twice adds them twice)."""
-    writer = df.coalesce(max_connections).write.format("jdbc").options(**_options(url, table))
+    adds rows (so running an append twice adds them twice).
+
+    ``connections`` write at a time, by default as many as the session setting
+    ``spark.tillsight.jdbc.connections`` says.  The rows are dealt out anew for them,
+    so the work before the write keeps its own parallelism.
+    """
+    connections = connections or int(df.sparkSession.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS)))
+    writer = df.repartition(connections).write.format("jdbc").options(**_options(url, table))
     writer = writer.option("batchsize", 10000).option("isolationLevel", "READ_COMMITTED")
     types = _column_types(df, url)
     if types and mode == "overwrite":
@@ -94,6 +102,13 @@ def write_table(df: DataFrame, url: str, table: str, mode: str = "overwrite", ma
     writer.mode(mode).save()
 
 
+def bounds_query(url: str, table: str, column: str) -> str:
+    """A subquery for the smallest and largest value of a column."""
+    quote = "`" if url.startswith("jdbc:mysql:") else '"'
+    name = f"{quote}{column}{quote}"
+    return f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) b"
+
+
 def read_table(
     spark: SparkSession, url: str, table: str, partition_column: str | None = None, num_partitions: int = 8
 ) -> DataFrame:
@@ -102,7 +117,7 @@ def read_table(
     if partition_column:
         bounds = (
             spark.read.format("jdbc")
-            .options(**_options(url, f'(SELECT MIN("{partition_column}") AS lo, MAX("{partition_column}") AS hi FROM {table}) b'))
+            .options(**_options(url, bounds_query(url, table, partition_column)))
             .load()
             .first()
         )

@@ -43,15 +43,14 @@ SEEN_TABLE_SCHEMA = T.StructType(
 MANIFEST_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField(BATCH, T.IntegerType())])
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed Parquet export files as a stream, oldest files first.  Files
-    may sit in nested folders (for instance one per landing day)."""
-    return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+    may sit in nested folders (for instance one per landing day).  A batch takes
+    all files that have landed, unless it is given a limit."""
+    reader = spark.readStream.schema(RAW_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def distinct_parsed(raw: DataFrame) -> DataFrame:
@@ -80,9 +79,12 @@ def month_of(date_col: str = "date"):
 
 
 def write_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write one batch's rows, replacing only the partitions it produces."""
+    """Write one batch's rows, replacing only the partitions it produces.
+
+    Rows are dealt out by partition first, so that a month gets few files.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
