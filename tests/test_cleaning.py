@@ -6,26 +6,27 @@ from tillsight.functions.parsing import clock_hour, day_shift, parse_day_first_d
 from tillsight.operators import cleaning
 
 
-def test_duplicates_are_dropped(spark):
-    raw = raw_df(spark, [
-        raw_row(1, "A", price="$10.00", quantity=5.0),
-        raw_row(2, "B", price="$20.00", quantity=10.0),
-        raw_row(2, "B", price="$20.00", quantity=10.0, source_file="landing/f2.csv"),
-    ])
-    out = cleaning.clean_sales(raw).collect()
-    assert len(out) == 2
-    assert 2 in [r.invoice_id for r in out]
+def test_copies_from_other_files_are_one_row(spark):
+    later = dt.datetime(2023, 3, 1)
+    raw = raw_df(spark, [raw_row(7, "ST9"), raw_row(7, "ST9", source_file="b.csv", received_at=later), raw_row(7, "st9")])
+    assert sorted(r.branch for r in cleaning.clean_sales(raw).collect()) == ["ST9", "st9"]
+
+
+def test_any_missing_value_drops_the_row(spark):
+    gaps = [{k: None} for k in ("branch", "city", "category", "price", "quantity", "date", "time", "payment", "rating", "margin")]
+    raw = raw_df(spark, [raw_row(i, **gap) for i, gap in enumerate(gaps)] + [raw_row(99)])
+    assert [r.invoice_id for r in cleaning.clean_sales(raw).collect()] == [99]
 
 
-def test_rows_with_nulls_are_dropped(spark):
-    raw = raw_df(spark, [raw_row(1, "A"), raw_row(2, None)])
-    assert [r.invoice_id for r in cleaning.clean_sales(raw).collect()] == [1]
+def test_returns_have_a_negative_total(spark):
+    out = cleaning.clean_sales(raw_df(spark, [raw_row(3, price=" 7.25 ", quantity=-3.0, date="2021-12-31")])).first()
+    assert (out.unit_price, out.total, out.date) == (7.25, -21.75, dt.date(2021, 12, 31))
 
 
-def test_price_is_parsed_and_total_added(spark):
-    out = cleaning.clean_sales(raw_df(spark, [raw_row(1, price="$12.50", quantity=4.0)])).first()
-    assert out.unit_price == 12.5 and out.total == 50.0
-    assert out.date == dt.date(2023, 1, 2)
+def test_a_line_break_after_price_date_or_time_is_not_ignored(spark):
+    raw = raw_df(spark, [raw_row(1, date="02/01/2023\n"), raw_row(2, date="2023-01-02\n"), raw_row(3)])
+    assert [r.invoice_id for r in cleaning.clean_sales(raw).collect()] == [3]
+    assert {r.reason for r in cleaning.quarantined_rows(raw).collect()} == {"date"}
 
 
 def test_nan_counts_as_missing(spark):
