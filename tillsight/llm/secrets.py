@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.session import materialize
+
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind, pattern, group that must be long enough, its least length.
 STRONG = (("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]{16,}", 0, 20), ("hex", "[0-9a-f]{24,}", 0, 24))
@@ -53,17 +55,15 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s.start, s.stop)), ",")
 
 
-def _linked_parts(documents: DataFrame) -> DataFrame:
+def _linked_parts(found: DataFrame) -> DataFrame:
     """Weak candidates per document (id, ``linked``) that complete a credential.
 
     A key counts beside an access identifier; an endpoint beside an access
     identifier that also has a key or an assigned secret in its scope.
     """
-    text = F.col("text")
-    kinds = [STRONG[1], STRONG[0], *WEAK]
-    rows = documents.where(F.contains(text, F.lit("AKIA"))).select("doc_id", F.explode(F.concat(*[_spans(text, *kind) for kind in kinds])).alias("part"))
-    parts = rows.select("doc_id", "part.*").distinct()
     rank = KINDS.index
+    parts = found.where(F.size("weak") > 0).select("doc_id", F.explode(F.concat("strong", "weak")).alias("part")).select("doc_id", "part.*")
+    parts = parts.where(F.col("rank") != rank("hex")).distinct()
     # Each part lies in one cell of the text; an identifier also looks into the cells beside its own.
     cells = parts.withColumn("cell", F.floor(F.col("start") / SCOPE))
     access = parts.where(F.col("rank") == rank("access")).select(
@@ -87,8 +87,13 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
     linked across them; their strong spans are their own.  Other columns are left out.
     """
     texts = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    strong = texts.select("doc_id", F.array_sort(F.concat(*[_spans(F.col("text"), *kind) for kind in STRONG])).alias("strong"))
-    found = strong.join(_linked_parts(texts), "doc_id", "left")
+    text = F.col("text")
+    strong = F.array_sort(F.concat(*[_spans(text, *kind) for kind in STRONG]))
+    # Without an access identifier nothing can be linked.
+    weak = F.when(F.contains(text, F.lit("AKIA")), F.concat(*[_spans(text, *kind) for kind in WEAK])).otherwise(F.array().cast(SPAN_TYPE))
+    # Written down, so that the texts are read once.
+    scanned = materialize(texts.select("doc_id", strong.alias("strong"), weak.alias("weak")), "secret-spans")
+    found = scanned.join(_linked_parts(scanned), "doc_id", "left")
     spans = F.array_sort(F.concat("strong", F.coalesce("linked", F.array().cast(SPAN_TYPE))))
     return found.select(F.col("doc_id").alias(id_column), "strong", spans.alias("spans"))
 
