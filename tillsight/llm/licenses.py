@@ -71,18 +71,17 @@ def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     )
     is_reference = F.col("template") < len(REFERENCES)
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    begins = (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 30)).over(along) > MAX_SHIFT).cast("int")
-    merged = (
-        diagonals.where(~is_reference)
-        .withColumn("begins", begins)
+    # Neighbouring diagonals of a text are one occurrence; references stay on their own.
+    apart = is_reference | (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 30)).over(along) > MAX_SHIFT)
+    found = (
+        diagonals.withColumn("begins", apart.cast("int"))
         .withColumn("group", F.sum("begins").over(along))
         .groupBy("doc_id", "template", "n_runs", "group")
         .agg(F.sum("n_votes").alias("n_votes"), F.min("first").alias("first"), F.max("last").alias("last"))
-        .drop("group")
     )
-    exact = diagonals.where(is_reference & (F.col("n_votes") == F.col("n_runs"))).drop("diagonal")
     coverage = F.least(F.lit(1.0), F.col("n_votes") / F.col("n_runs"))
-    verified = exact.unionByName(merged).where((coverage >= MIN_COVERAGE) & (F.col("last") - F.col("first") <= 2 * F.col("n_runs")))
+    least = F.when(is_reference, F.lit(1.0)).otherwise(F.lit(MIN_COVERAGE))
+    verified = found.where((coverage >= least) & (F.col("last") - F.col("first") <= 2 * F.col("n_runs")))
     match = F.struct("first", (F.col("last") + (RUN - 1)).alias("last"), F.get(labels, F.col("template")).alias("label"), is_reference.alias("is_reference"), coverage.alias("coverage"))
     matches = verified.groupBy("doc_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     none = F.array().cast(matches.schema["matches"].dataType)
