@@ -4,7 +4,7 @@ A text becomes a vector of hashed letter n-grams, weighted by TF-IDF and scaled
 length one.  Each language has a few centroids, found by clustering its training
 texts, so that different kinds of text in one language don't blur into one mean.  A
 text belongs to the language of the centroid with the largest cosine, and to none
-if that cosine is smaller than for nearly all texts the centroid was made from.
+if that cosine is far smaller than for any text that the centroids were made from.
 """
 
 from __future__ import annotations
@@ -100,14 +100,14 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray,
     return centroids, (vectors @ centroids.T).argmax(axis=1)
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int = 4, tolerance: float = 0.5, max_languages: int = 400) -> LanguageModel:
+def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int = 4, tolerance: float = 0.1, max_languages: int = 400) -> LanguageModel:
     """A model from rows of (text, lang).
 
     Feature weights come from all texts.  Centroids come from at most
     ``per_language`` texts of each language, those with the smallest text hashes, so
-    the sample is bounded and the same each time.  A centroid accepts texts whose
-    cosine is at least ``tolerance`` times the smallest among the texts it was made
-    from.  Rows without text or language don't count; at least one must be left.
+    the sample is bounded and the same each time.  A language accepts texts whose
+    cosine is at least ``tolerance`` times the smallest among the texts its centroids
+    were made from, so that short texts pass.  Rows without text or language don't count; at least one must be left.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
     found, n_texts = _document_frequencies(known.select("text"))
@@ -133,10 +133,13 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int =
         vectors = np.vstack([_unit_vectors(_counts(data, offsets)[0], weights) for _, data, offsets in text_chunks(pa.array(texts, pa.string()), max_rows=MAX_ROWS)])
         own_centroids, own = _cluster(vectors, clusters)
         cosines = (vectors * own_centroids[own]).sum(axis=1)
+        # A text that is a centroid by itself says nothing about distances.
+        grouped = np.bincount(own)[own] > 1
+        accepts = tolerance * cosines[grouped if grouped.any() else slice(None)].min()
         for c in np.unique(own):
             names.append(language)
             centroids.append(own_centroids[c])
-            least.append(tolerance * cosines[own == c].min())
+            least.append(accepts)
     return LanguageModel(names, np.stack(centroids), np.array(least), weights)
 
 
