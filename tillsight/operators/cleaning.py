@@ -5,6 +5,9 @@ sale value, parse price and date, and set aside (quarantine) rows whose price
 or date does not parse.  Rows that share an invoice number but differ in any
 value are all kept; text is never trimmed or case-folded.
 
+An export may lack columns, such as that of a till without prices.  The rules
+then hold for the columns it has, and steps that need a missing one are left out.
+
 Scale notes: whole-row de-duplication is one hash aggregate over the export
 columns with a map-side partial aggregate, so copies within a task collapse
 before the shuffle.  The completeness filter only reads row values, so it runs
@@ -16,17 +19,22 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.parsing import parse_day_first_date, parse_price
 from tillsight.schema import CLEAN_COLUMNS, DOUBLE_EXPORT_COLUMNS, EXPORT_COLUMNS
 
 
-def missing_any_export_value() -> Column:
-    """True where any export column is null or a double export column is NaN."""
-    missing = [F.col(c).isNull() for c in EXPORT_COLUMNS]
-    missing += [F.isnan(F.col(c)) for c in DOUBLE_EXPORT_COLUMNS]
+def exported_columns(raw: DataFrame) -> list[str]:
+    """The export columns that a frame has, in export order."""
+    return [c for c in EXPORT_COLUMNS if c in raw.columns]
+
+
+def missing_any_export_value(columns: list[str] = EXPORT_COLUMNS) -> Column:
+    """True where any of the export columns is null or a double one is NaN."""
+    missing = [F.col(c).isNull() for c in columns]
+    missing += [F.isnan(F.col(c)) for c in columns if c in DOUBLE_EXPORT_COLUMNS]
     return reduce(lambda a, b: a | b, missing)
 
 
@@ -70,11 +78,20 @@ def distinct_parsed_rows(raw: DataFrame, *extra_aggs) -> DataFrame:
     raw copy before it.  Filters on the parse results must go through
     ``after_dedup`` to stay up there.
     """
-    complete = raw.where(~missing_any_export_value())
-    groups = complete.groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"), *extra_aggs)
-    return groups.select(
-        "*", parse_price("unit_price").alias("_price"), parse_day_first_date("date").alias("_sale_date")
-    )
+    columns = exported_columns(raw)
+    complete = raw.where(~missing_any_export_value(columns))
+    return with_parsed_values(complete.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"), *extra_aggs))
+
+
+def with_parsed_values(rows: DataFrame) -> DataFrame:
+    """Add ``_price`` and ``_sale_date``, each if its text is there to be parsed."""
+    parsers = {"_price": ("unit_price", parse_price), "_sale_date": ("date", parse_day_first_date)}
+    return rows.withColumns({name: parse(text) for name, (text, parse) in parsers.items() if text in rows.columns})
+
+
+def _unparsed(parsed: DataFrame) -> Column:
+    tests = [F.col(c).isNull() for c in ("_price", "_sale_date") if c in parsed.columns]
+    return reduce(lambda a, b: a | b, tests, F.lit(False))
 
 
 def after_dedup(condition: Column) -> Column:
@@ -91,38 +108,31 @@ def after_dedup(condition: Column) -> Column:
 
 
 def to_clean_rows(parsed: DataFrame, extra: list = ()) -> DataFrame:
-    """Clean-schema rows of a parsed frame whose price and date parsed."""
-    good = parsed.where(after_dedup(F.col("_price").isNotNull() & F.col("_sale_date").isNotNull()))
-    return good.select(
-        F.col("invoice_id"),
-        F.col("Branch").alias("branch"),
-        F.col("City").alias("city"),
-        F.col("category"),
-        F.col("_price").alias("unit_price"),
-        F.col("quantity"),
-        F.col("_sale_date").alias("date"),
-        F.col("time"),
-        F.col("payment_method"),
-        F.col("rating"),
-        F.col("profit_margin"),
-        (F.col("_price") * F.col("quantity")).alias("total"),
-        *extra,
-    )
+    """Clean-schema rows of a parsed frame whose price and date parsed.
+
+    A column that the export lacks is not made up, and without price or quantity
+    there is no total.
+    """
+    parsed_values = {"unit_price": "_price", "date": "_sale_date"}
+    columns = [F.col(parsed_values.get(c, c)).alias(c.lower()) for c in exported_columns(parsed)]
+    if {"unit_price", "quantity"} <= set(parsed.columns):
+        columns.append((F.col("_price") * F.col("quantity")).alias("total"))
+    return parsed.where(after_dedup(~_unparsed(parsed))).select(*columns, *extra)
 
 
 def to_quarantine_rows(parsed: DataFrame, extra: list = ()) -> DataFrame:
     """Export rows of a parsed frame whose price or date did not parse, with the reason."""
-    bad = parsed.where(after_dedup(F.col("_price").isNull() | F.col("_sale_date").isNull()))
-    reason = F.concat_ws(
-        ",",
-        F.when(F.col("_price").isNull(), F.lit("price")),
-        F.when(F.col("_sale_date").isNull(), F.lit("date")),
-    )
-    return bad.select(*EXPORT_COLUMNS, reason.alias("reason"), *extra)
+    names = {"_price": "price", "_sale_date": "date"}
+    reasons = [F.when(F.col(c).isNull(), F.lit(name)) for c, name in names.items() if c in parsed.columns]
+    bad = parsed.where(after_dedup(_unparsed(parsed)))
+    return bad.select(*exported_columns(parsed), F.concat_ws(",", *reasons).alias("reason"), *extra)
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
-    """Typed, de-duplicated, complete sale lines with a line total."""
+    """Typed, de-duplicated, complete sale lines with a line total.
+
+    Works on the export columns that ``raw`` has, see ``to_clean_rows``.
+    """
     return to_clean_rows(distinct_parsed_rows(raw))
 
 
@@ -198,7 +208,7 @@ def invoice_conflicts(sales: DataFrame) -> DataFrame:
 
     Clean rows hold no nulls or NaN, so a field takes more than one value
     exactly when its minimum and maximum differ; that keeps the whole test in
-    one partial-aggregating hash aggregate instead of eleven distinct counts.
+    one partially combined aggregate instead of eleven distinct counts.
     """
     fields = [c for c in CLEAN_COLUMNS if c != "invoice_id"]
     differing = reduce(
@@ -212,6 +222,34 @@ def invoice_conflicts(sales: DataFrame) -> DataFrame:
     )
 
 
+def invoice_history(raw: DataFrame) -> DataFrame:
+    """Every version of each invoice with the period in which it was current.
+
+    Arrivals are all complete rows that parse.  A version begins with an invoice's
+    first arrival and with each whose clean values differ from those of the arrival
+    before, so a repeated copy begins none, but values that come back do.  ``valid_to``
+    is null for the current version.  Of different values that arrive at the same
+    instant the smallest count.
+
+    All steps look at an invoice's arrivals in one order, so they share one shuffle
+    and one sort.
+    """
+    complete = raw.where(~missing_any_export_value()).withColumn("_copies", F.lit(1))
+    arrivals = to_clean_rows(with_parsed_values(complete), extra=["received_at"])
+    values = [c for c in CLEAN_COLUMNS if c != "invoice_id"]
+    in_order = Window.partitionBy("invoice_id").orderBy("received_at", *values)
+    instants = arrivals.withColumn("_before", F.lag("received_at").over(in_order)).where(
+        F.col("_before").isNull() | (F.col("_before") != F.col("received_at"))
+    )
+    version = F.struct(*values)
+    versions = instants.withColumn("_before", F.lag(version).over(in_order)).where(
+        F.col("_before").isNull() | (F.col("_before") != version)
+    )
+    return versions.withColumn("valid_to", F.lead("received_at").over(in_order)).select(
+        *CLEAN_COLUMNS, F.col("received_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")
+    )
+
+
 # Check SQL (DuckDB dialect) over the stored tables, used by the tests to
 # check the Spark operators against an independent engine.
 
@@ -326,3 +364,24 @@ INVOICE_CONFLICTS_SQL = f"""
     FROM ({CLEAN_SALES_SQL})
     GROUP BY invoice_id HAVING count(*) >= 2
 """
+
+# Ties at one instant are left to the smallest values, as in the Spark code.
+INVOICE_HISTORY_SQL = f"""
+    WITH arrivals AS (
+      SELECT invoice_id, received_at,
+             min(struct_pack(branch := Branch, city := City, category := category, unit_price := price_value,
+                             quantity := quantity, date := sale_date, time := time, payment_method := payment_method,
+                             rating := rating, profit_margin := profit_margin, total := price_value * quantity)) AS v
+      FROM (SELECT *, {PRICE_VALUE_SQL} AS price_value, {SALE_DATE_SQL} AS sale_date
+            FROM pos_transactions WHERE {COMPLETE_ROW_PREDICATE_SQL})
+      WHERE price_value IS NOT NULL AND sale_date IS NOT NULL
+      GROUP BY ALL
+    ), versions AS (
+      SELECT * FROM arrivals
+      QUALIFY lag(v) OVER (PARTITION BY invoice_id ORDER BY received_at) IS DISTINCT FROM v
+    )
+    SELECT invoice_id, v.branch, v.city, v.category, v.unit_price, v.quantity, v.date, v.time, v.payment_method,
+           v.rating, v.profit_margin, v.total, received_at AS valid_from,
+           lead(received_at) OVER w AS valid_to, lead(received_at) OVER w IS NULL AS is_current
+    FROM versions WINDOW w AS (PARTITION BY invoice_id ORDER BY received_at)
+"""

@@ -218,8 +218,14 @@ def calendar_features(weekly: DataFrame) -> DataFrame:
 def forecast_features(sales: DataFrame, week_end: str = "Sun") -> DataFrame:
     """Model-ready weekly rows: sales, four lags, rolling mean and deviation,
     month and ISO week; each category's first four rows (the warm-up) are
-    dropped.  All features come from one window specification."""
-    weekly = weekly_category_sales(sales, week_end)
+    dropped."""
+    return series_features(weekly_category_sales(sales, week_end))
+
+
+def series_features(weekly: DataFrame) -> DataFrame:
+    """The features of ``forecast_features`` from weekly sales per category.
+
+    All come from one window specification."""
     w = _series_window()
     mean, std = _rolling(4)
     feats = weekly.select(
@@ -231,6 +237,17 @@ def forecast_features(sales: DataFrame, week_end: str = "Sun") -> DataFrame:
     return feats.dropna(subset=LAG_COLUMNS + ROLLING_COLUMNS)
 
 
+def coming_week_features(weekly: DataFrame) -> DataFrame:
+    """Features of the week after the latest one, per category with four weeks or more.
+
+    The coming week joins each series as a row without sales, so its features are made
+    exactly like those of past weeks.
+    """
+    coming = weekly.agg(F.date_add(F.max("date"), 7).alias("date"))
+    rows = weekly.select("category").distinct().crossJoin(F.broadcast(coming)).withColumn("weekly_sales", F.lit(None).cast("double"))
+    return series_features(weekly.unionByName(rows)).where(F.col("weekly_sales").isNull()).drop("weekly_sales")
+
+
 def indicator_names(categories: list[str]) -> dict[str, str]:
     """Indicator column per category: ``cat_`` plus the category, case and
     spaces kept."""

@@ -1,8 +1,9 @@
 """Batch queries over the stored tables.
 
 Each function takes a session and the folder holding the tables, reads what
-it needs and returns the query's DataFrame, lazily: nothing runs until the
-caller acts on the result.
+it needs and returns the query's DataFrame.  Most do no work until the caller
+acts on the result; those that fit a model, look up categories or write an
+intermediate table run jobs when called.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import (
     cleaning,
     features,
+    forecasting,
     overview,
     pricing,
     profiling,
@@ -21,6 +23,7 @@ from tillsight.operators import (
     stats,
 )
 from tillsight.schema import CLEAN_COLUMNS
+from tillsight.session import materialize
 from tillsight.sources.tables import (
     read_category_elasticity,
     read_loaded_transactions,
@@ -88,6 +91,10 @@ def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.quarantined_rows(read_pos_transactions(spark, data_dir))
 
 
+def invoice_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.invoice_history(read_pos_transactions(spark, data_dir))
+
+
 # Business questions over the loaded table ---------------------------------
 
 
@@ -257,6 +264,11 @@ def segment_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.segments.select("branch", "cluster")
 
 
+def segment_branch_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    segments = segmentation.segment_branches(clean_feed(spark, data_dir), k=4, seed=42, n_init=10).segments
+    return segmentation.branch_profiles(segments)
+
+
 # Weekly series and forecasting features -----------------------------------
 
 
@@ -291,7 +303,6 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-week forecasts; the fitted model and its ordered feature names are
     saved under a fresh folder of the shared folder."""
-    from tillsight.operators import forecasting
     from tillsight.plans.jobs import save_forecaster
     from tillsight.session import new_work_dir
 
@@ -300,6 +311,14 @@ def forecast_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.scored.select("category", "date", "weekly_sales", "predicted_sales")
 
 
+def forecast_vs_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.forecast_vs_naive(forecasting.forecast_weekly_sales(clean_feed(spark, data_dir), cutoff="2023-01-01").scored)
+
+
+def coming_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.coming_week_forecast(clean_feed(spark, data_dir))
+
+
 # Price scenarios ----------------------------------------------------------
 
 
@@ -327,3 +346,11 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_delays(read_pos_transactions(spark, data_dir), late_after_hours=48)
+
+
+def conform_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.conform_spellings(materialize(clean_feed(spark, data_dir), "clean_sales"))
+
+
+def reconcile_loaded_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reconcile_loaded(clean_feed(spark, data_dir), read_loaded_transactions(spark, data_dir))

@@ -19,6 +19,7 @@ CHECK_SQL = {
     "filter_sales": cleaning.FILTER_SALES_SQL,
     "invoice_conflicts": cleaning.INVOICE_CONFLICTS_SQL,
     "quarantined_rows": cleaning.QUARANTINED_ROWS_SQL,
+    "invoice_history": cleaning.INVOICE_HISTORY_SQL,
     "distinct_branch_count": reports.DISTINCT_BRANCH_COUNT_SQL,
     "min_quantity": reports.MIN_QUANTITY_SQL,
     "payment_counts": reports.PAYMENT_COUNTS_SQL,
@@ -66,6 +67,8 @@ _OVER_CLEAN = {
     "category_price_baseline": pricing.CATEGORY_PRICE_BASELINE_SQL,
     "price_scenarios": pricing.PRICE_SCENARIOS_SQL,
     "spelling_variants": quality.SPELLING_VARIANTS_SQL,
+    "conform_spellings": quality.CONFORM_SPELLINGS_SQL,
+    "reconcile_loaded_table": quality.RECONCILE_LOADED_SQL,
 }
 
 CHECK_SQL.update({name: sql.replace("{clean}", _CLEAN) for name, sql in _OVER_CLEAN.items()})
