@@ -15,17 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.schema import EXPORT_COLUMNS
 from tillsight.streaming.feed import (
     BATCH,
     MONTH,
-    QUARANTINE_TABLE_SCHEMA,
     distinct_parsed,
-    earlier_rows,
     new_clean_rows,
     to_clean,
-    to_quarantine,
     write_batch,
+    write_quarantine,
 )
 
 
@@ -35,11 +32,7 @@ def clean_batch(batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir:
     try:
         clean = new_clean_rows(spark, to_clean(parsed).drop("received_at"), table_dir, batch_id)
         write_batch(clean.withColumn(BATCH, F.lit(batch_id)), table_dir, [MONTH, BATCH])
-        quarantine = to_quarantine(parsed).drop("received_at").withColumn(MONTH, F.lit(0))
-        earlier = earlier_rows(spark, quarantine_dir, batch_id, [0], QUARANTINE_TABLE_SCHEMA)
-        if earlier is not None:
-            quarantine = quarantine.join(earlier.select(*EXPORT_COLUMNS, "reason", MONTH), EXPORT_COLUMNS + ["reason", MONTH], "left_anti")
-        write_batch(quarantine.withColumn(BATCH, F.lit(batch_id)), quarantine_dir, [MONTH, BATCH])
+        write_quarantine(spark, parsed, quarantine_dir, batch_id)
     finally:
         parsed.unpersist()
 

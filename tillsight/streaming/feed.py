@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 from tillsight.operators.cleaning import distinct_parsed_rows, to_clean_rows, to_quarantine_rows
 from pyspark.sql import types as T
 
-from tillsight.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, EXPORT_SCHEMA, RAW_SCHEMA
+from tillsight.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, EXPORT_COLUMNS, EXPORT_SCHEMA, RAW_SCHEMA
 
 BATCH = "batch_id"
 MONTH = "sale_month"
 
+# Quarantined rows have no readable date to be filed by, so a hash of the row
+# says which of these partitions holds it.
+PART = "part"
+QUARANTINE_PARTS = 64
+
 _PARTS = [T.StructField(MONTH, T.IntegerType()), T.StructField(BATCH, T.IntegerType())]
 
 # The raw price and date texts travel with each clean row: two raw rows that
@@ -36,7 +41,10 @@ ROW_KEY = CLEAN_COLUMNS + RAW_TEXTS
 # Schemas of the batch-partitioned tables the jobs write.  Declaring them
 # lets a table whose batches all came out empty be read as empty.
 CLEAN_TABLE_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + _TEXT_FIELDS + _PARTS)
-QUARANTINE_TABLE_SCHEMA = T.StructType(EXPORT_SCHEMA.fields + [T.StructField("reason", T.StringType())] + _PARTS)
+QUARANTINE_TABLE_SCHEMA = T.StructType(
+    EXPORT_SCHEMA.fields
+    + [T.StructField("reason", T.StringType()), T.StructField(PART, T.IntegerType()), T.StructField(BATCH, T.IntegerType())]
+)
 SEEN_TABLE_SCHEMA = T.StructType(
     CLEAN_SCHEMA.fields + _TEXT_FIELDS + [T.StructField("received_at", T.TimestampType())] + _PARTS
 )
@@ -106,13 +114,25 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def earlier_rows(
-    spark: SparkSession, path: str, batch_id: int, months: list[int], schema: T.StructType
+    spark: SparkSession, path: str, batch_id: int, values: list[int], schema: T.StructType, partition: str = MONTH
 ) -> DataFrame | None:
-    """Rows of earlier batches in the given sale months (partition pruned)."""
+    """Rows of earlier batches in the given partitions, such as sale months; others aren't read."""
     existing = read_partitioned(spark, path, schema)
     if existing is None:
         return None
-    return existing.where((F.col(BATCH) < batch_id) & F.col(MONTH).isin(months))
+    return existing.where((F.col(BATCH) < batch_id) & F.col(partition).isin(values))
+
+
+def write_quarantine(spark: SparkSession, parsed: DataFrame, path: str, batch_id: int) -> None:
+    """Write the batch's quarantined rows that no earlier batch has written."""
+    part = F.pmod(F.xxhash64(*EXPORT_COLUMNS), F.lit(QUARANTINE_PARTS)).cast("int")
+    rows = to_quarantine(parsed).drop("received_at").withColumn(PART, part)
+    touched = [r[0] for r in rows.select(PART).distinct().collect()]
+    earlier = earlier_rows(spark, path, batch_id, touched, QUARANTINE_TABLE_SCHEMA, PART)
+    if earlier is not None:
+        key = [*EXPORT_COLUMNS, PART]
+        rows = rows.join(earlier.select(*key), key, "left_anti")
+    write_batch(rows.withColumn(BATCH, F.lit(batch_id)), path, [PART, BATCH])
 
 
 def new_clean_rows(spark: SparkSession, clean: DataFrame, table_dir: str, batch_id: int) -> DataFrame:

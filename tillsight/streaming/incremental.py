@@ -1,11 +1,15 @@
 """Incremental cleaning of landed export files, run after run.
 
-Each run takes the feed rows from files no earlier run processed, cleans
-them, appends the clean rows that are not already in the clean table, and
+Each run first finds the files that no earlier run processed, for which it reads
+nothing but file names, then takes the rows of those files, cleans them, appends the clean rows that are not already in the clean table, and
 finally records the files it processed in a manifest.  Recording the files
 is the run's commit: a run stopped before it is repeated under the same run
 id, replacing its own partial output, so nothing is lost or written twice.
 A run with no new files changes nothing.
+
+Keep the landed table partitioned by landing time and name that column: a run
+then reads the sale values of partitions with new files only, however long the
+history is.
 """
 
 from __future__ import annotations
@@ -13,20 +17,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.schema import EXPORT_COLUMNS
+from tillsight.session import materialize
 from tillsight.streaming.feed import (
     BATCH,
     MANIFEST_SCHEMA,
     MONTH,
-    QUARANTINE_TABLE_SCHEMA,
     distinct_parsed,
-    earlier_rows,
     new_clean_rows,
     read_clean_table,
     read_partitioned,
     to_clean,
-    to_quarantine,
     write_batch,
+    write_quarantine,
 )
 
 
@@ -37,28 +39,42 @@ def last_committed_run(spark: SparkSession, manifest_dir: str) -> int | None:
     return manifest.agg(F.max(BATCH)).first()[0]
 
 
+def new_rows(spark: SparkSession, landed: DataFrame, manifest_dir: str, landing: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The names of landed files that are not in the manifest, and their rows.
+
+    ``landing`` is the column that ``landed`` is partitioned by, if any.
+    """
+    columns = ["source_file", landing] if landing else ["source_file"]
+    names = landed.select(*columns).distinct()
+    manifest = read_partitioned(spark, manifest_dir, MANIFEST_SCHEMA)
+    if manifest is not None:
+        names = names.join(manifest.select("source_file"), "source_file", "left_anti")
+    names = materialize(names, "new-files")
+    if landing:
+        # One value per landing period with new files, so that Spark skips all other partitions.
+        landed = landed.where(F.col(landing).isin([r[0] for r in names.select(landing).distinct().collect()]))
+    names = names.select("source_file").distinct()
+    return names, landed.join(names, "source_file", "left_semi")
+
+
 def ingest_new_files(
-    spark: SparkSession, landed: DataFrame, table_dir: str, quarantine_dir: str, manifest_dir: str
+    spark: SparkSession, landed: DataFrame, table_dir: str, quarantine_dir: str, manifest_dir: str, landing: str | None = None
 ) -> int | None:
-    """Process landed rows from unprocessed files; return the last committed run id."""
+    """Process landed rows from unprocessed files; return the last committed run id.
+
+    ``landing`` is the column that ``landed`` is partitioned by, if any.
+    """
     last = last_committed_run(spark, manifest_dir)
     run_id = 0 if last is None else last + 1
-    manifest = read_partitioned(spark, manifest_dir, MANIFEST_SCHEMA)
-    new = landed if manifest is None else landed.join(manifest.select("source_file"), "source_file", "left_anti")
-    if new.limit(1).count() == 0:
+    files, new = new_rows(spark, landed, manifest_dir, landing)
+    if files.isEmpty():
         return last
     parsed = distinct_parsed(new).persist()
     try:
         clean = new_clean_rows(spark, to_clean(parsed).drop("received_at"), table_dir, run_id)
         write_batch(clean.withColumn(BATCH, F.lit(run_id)), table_dir, [MONTH, BATCH])
-        quarantine = to_quarantine(parsed).drop("received_at").withColumn(MONTH, F.lit(0))
-        earlier = earlier_rows(spark, quarantine_dir, run_id, [0], QUARANTINE_TABLE_SCHEMA)
-        if earlier is not None:
-            keys = EXPORT_COLUMNS + ["reason", MONTH]
-            quarantine = quarantine.join(earlier.select(*keys), keys, "left_anti")
-        write_batch(quarantine.withColumn(BATCH, F.lit(run_id)), quarantine_dir, [MONTH, BATCH])
-        files = new.select("source_file").distinct().withColumn(BATCH, F.lit(run_id))
-        write_batch(files, manifest_dir, [BATCH])
+        write_quarantine(spark, parsed, quarantine_dir, run_id)
+        write_batch(files.withColumn(BATCH, F.lit(run_id)), manifest_dir, [BATCH])
     finally:
         parsed.unpersist()
     return run_id
