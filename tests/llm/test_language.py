@@ -33,6 +33,18 @@ def test_odd_texts(spark, labelled):
     assert language.identify_languages(df.where("false"), model).count() == 0
 
 
-def test_training_needs_texts(labelled):
-    with pytest.raises(ValueError):
-        language.fit_languages(labelled.where("false"))
+def test_without_training_texts(spark, labelled):
+    model = language.fit_languages(labelled.where("false"))
+    df = spark.createDataFrame([("the dog", 1), ("12 !", 2), (None, 3)], "text string, id int")
+    found = [(r.id, r.lang_pred, r.score, r.accepted) for r in language.identify_languages(df, model).orderBy("id").collect()]
+    assert found == [(1, "und", 0.0, True), (2, "und", 0.0, False), (3, "und", 0.0, False)]
+
+
+def test_frequent_text_leaves_room_for_others(spark, labelled):
+    # Made up: one text fills nearly all rows of its language.
+    copies = spark.range(3000).selectExpr("'guten tag' as text", "'de' as lang")
+    others = spark.createDataFrame([(f"der hund und die katze {w}", "de") for w in "haus baum wald see berg".split()], "text string, lang string")
+    model = language.fit_languages(labelled.unionByName(copies).unionByName(others), per_language=6)
+    df = spark.createDataFrame([("die katze und der hund",), ("guten tag",)], "text string")
+    assert [r.lang_pred for r in language.identify_languages(df, model).collect()] == ["de", "de"]
+    assert set(model.languages) == {"de", "en", "fr"}

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,47 +101,68 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray,
     return centroids, (vectors @ centroids.T).argmax(axis=1)
 
 
+def _samples(known: DataFrame, per_language: int, max_languages: int) -> DataFrame:
+    """(lang, digest, counts) of about ``2 * per_language`` different texts per language.
+
+    Texts with small hashes are taken, each once however often it occurs.
+    """
+    digest = F.xxhash64("text")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(digest).alias("n")).limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
+        raise ValueError(f"more than {max_languages} languages")
+    wanted = F.lit(False)
+    for lang, n in sizes:
+        wanted |= (F.col("lang") == lang) & (F.pmod(digest, F.lit(1 << 30)) < min(1.0, (2 * per_language + 16) / max(n, 1)) * (1 << 30))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[str, int]] = set()
+        for batch in batches:
+            keys = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+            new = [i for i, key in enumerate(keys) if key not in seen and not seen.add(key)]
+            batch = batch.take(pa.array(new, pa.int64()))
+            for row, data, offsets in text_chunks(batch.column(2), max_rows=MAX_ROWS):
+                counts = [c.tobytes() for c in _counts(data, offsets)[0].astype(np.float32)]
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, len(counts)).columns[:2], pa.array(counts, pa.binary())], ["lang", "digest", "counts"])
+
+    sampled = known.where(wanted).select("lang", digest.alias("digest"), "text")
+    return sampled.mapInArrow(count, "lang string, digest long, counts binary").dropDuplicates(["lang", "digest"])
+
+
 def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int = 4, tolerance: float = 0.1, max_languages: int = 400) -> LanguageModel:
     """A model from rows of (text, lang).
 
     Feature weights come from all texts.  Centroids come from at most
-    ``per_language`` texts of each language, those with the smallest text hashes, so
-    the sample is bounded and the same each time.  A language accepts texts whose
-    cosine is at least ``tolerance`` times the smallest among the texts its centroids
-    were made from, so that short texts pass.  Rows without text or language don't count; at least one must be left.
+    ``per_language`` different texts of each language, those with the smallest hashes,
+    so the sample is bounded and the same each time; each language is clustered in a
+    task of its own.  A language accepts texts whose cosine is at least ``tolerance``
+    times the smallest among the texts its centroids were made from, so that short
+    texts pass.
+
+    Rows without text or language don't count.  If none are left, the model calls
+    every text ``und`` and accepts those with letters.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
     found, n_texts = _document_frequencies(known.select("text"))
+    if not n_texts:
+        return LanguageModel([UNKNOWN], np.zeros((1, N_FEATURES)), np.zeros(1), np.ones(N_FEATURES))
     weights = np.log((1 + n_texts) / (1 + found)) + 0.05
     # What no training text holds weighs as much as the average, not more than all else.
     weights[found == 0] = weights[found > 0].mean() if found.any() else 1.0
-    sizes = {row.lang: row["count"] for row in known.groupBy("lang").count().limit(max_languages + 1).collect()}
-    if not sizes or len(sizes) > max_languages:
-        raise ValueError(f"between 1 and {max_languages} languages are needed, found {len(sizes)}")
-    # A share of the hash range that holds about twice the texts asked for.
-    position = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    wanted = F.lit(False)
-    for language, size in sizes.items():
-        wanted |= (F.col("lang") == language) & (position < min(1.0, 2 * per_language / size + 16 / size) * (1 << 30))
-    sample: dict[str, list] = {language: [] for language in sizes}
-    for row in known.select("lang", "text", position.alias("position")).where(wanted).collect():
-        sample[row.lang].append((row.position, row.text))
-    names, centroids, least = [], [], []
-    for language in sorted(sample):
-        texts = [text for _, text in sorted(sample[language])[:per_language]]
-        if not texts:
-            continue
-        vectors = np.vstack([_unit_vectors(_counts(data, offsets)[0], weights) for _, data, offsets in text_chunks(pa.array(texts, pa.string()), max_rows=MAX_ROWS)])
-        own_centroids, own = _cluster(vectors, clusters)
-        cosines = (vectors * own_centroids[own]).sum(axis=1)
+
+    def cluster(sample: pd.DataFrame) -> pd.DataFrame:
+        chosen = sample.assign(position=sample.digest % (1 << 30)).sort_values(["position", "digest"]).head(per_language)
+        vectors = _unit_vectors(np.stack([np.frombuffer(c, np.float32) for c in chosen.counts]), weights)
+        centroids, own = _cluster(vectors, clusters)
+        cosines = (vectors * centroids[own]).sum(axis=1)
         # A text that is a centroid by itself says nothing about distances.
         grouped = np.bincount(own)[own] > 1
-        accepts = tolerance * cosines[grouped if grouped.any() else slice(None)].min()
-        for c in np.unique(own):
-            names.append(language)
-            centroids.append(own_centroids[c])
-            least.append(accepts)
-    return LanguageModel(names, np.stack(centroids), np.array(least), weights)
+        least = tolerance * cosines[grouped if grouped.any() else slice(None)].min()
+        used = np.unique(own)
+        return pd.DataFrame({"lang": sample.lang.iloc[0], "cluster": used, "least": least, "centroid": [centroids[c].tobytes() for c in used]})
+
+    fitted = _samples(known, per_language, max_languages).groupBy("lang").applyInPandas(cluster, "lang string, cluster long, least double, centroid binary")
+    rows = sorted(fitted.collect(), key=lambda row: (row.lang, row.cluster))
+    return LanguageModel([r.lang for r in rows], np.stack([np.frombuffer(r.centroid) for r in rows]), np.array([r.least for r in rows]), weights)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
