@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,23 +88,20 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
     return texts.select(*KEYS, "text").mapInArrow(find, schema)
 
 
-def _shared_anchors(anchors: DataFrame) -> DataFrame:
-    """Anchors whose hash occurs more than once.
+def _shared_anchors(anchors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Anchors whose surroundings occur elsewhere too, and anchors to compare.
 
-    ``whole`` tells that all surroundings occur elsewhere too; ``compare`` that they
-    stand for their like among ``n_different`` surroundings of the same hash.
+    To compare is one anchor for each of the ``n_different`` surroundings of a hash, if
+    there are several.  A hash may occur in any share of all texts, so counts are summed
+    up before they are shuffled, and no task gathers the anchors of one hash.
     """
-    same = Window.partitionBy("hash", "around")
-    group = Window.partitionBy("hash")
-    first = F.row_number().over(same.orderBy("doc_id", "digest", "at")) == 1
-    counted = (
-        anchors.where("copies > 0")
-        .repartition("hash")
-        .withColumn("first", first)
-        .withColumn("n_same", F.sum("copies").over(same))
-        .withColumn("n_different", F.sum(F.col("first").cast("long")).over(group))
-    )
-    return counted.where("n_same > 1 or n_different > 1").select(*KEYS, "at", "hash", (F.col("n_same") > 1).alias("whole"), (F.col("first") & (F.col("n_different") > 1)).alias("compare"), "n_different")
+    repeated = anchors.where("copies > 0").groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1")
+    shared = materialize(anchors.join(repeated, "hash", "left_semi"), "shared-anchors")
+    kinds = shared.where("copies > 0").groupBy("hash", "around").agg(F.sum("copies").alias("n_same"), F.min(F.struct(*KEYS, "at")).alias("first"))
+    kinds = materialize(kinds, "surroundings")
+    whole = shared.join(kinds.where("n_same > 1"), ["hash", "around"], "left_semi")
+    several = kinds.groupBy("hash").agg(F.count("*").alias("n_different")).where("n_different > 1")
+    return whole.select(*KEYS, "at"), kinds.join(several, "hash").select("first.*", "hash", "n_different")
 
 
 def common_lengths(a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
@@ -168,14 +165,14 @@ def repeated_around(groups: np.ndarray, lefts: list[bytes], rights: list[bytes],
     return rows[long_enough], back[long_enough], ahead[long_enough]
 
 
-def _surroundings(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
+def _surroundings(texts: DataFrame, compared: DataFrame, length: int) -> DataFrame:
     """The texts to both sides of the anchors to compare; none for those in large groups.
 
     Anchors in large groups get ``strings`` instead: a hash of every string of
     ``length`` bytes around them, by start.
     """
     half = length // 2
-    wanted = shared.where("compare").groupBy(*KEYS).agg(F.collect_list(F.struct("at", "hash", (F.col("n_different") > MAX_GROUP).alias("large"))).alias("anchors"))
+    wanted = compared.groupBy(*KEYS).agg(F.collect_list(F.struct("at", "hash", (F.col("n_different") > MAX_GROUP).alias("large"))).alias("anchors"))
     schema = T.StructType(
         [texts.schema["doc_id"], texts.schema["digest"], T.StructField("at", T.IntegerType()), T.StructField("hash", T.LongType()), T.StructField("left", T.BinaryType()), T.StructField("right", T.BinaryType()), T.StructField("strings", T.ArrayType(T.LongType()))]
     )
@@ -282,9 +279,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_column: str =
     texts = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
     half = length // 2
     anchors = materialize(_anchors(texts, length), "anchors")
-    shared = materialize(_shared_anchors(anchors), "shared-anchors")
-    around = _surroundings(texts, shared, length)
-    whole = anchors.where("copies != 1").select(*KEYS, "at").unionByName(shared.where("whole").select(*KEYS, "at"))
+    whole, compared = _shared_anchors(anchors)
+    around = _surroundings(texts, compared, length)
     whole = whole.select(*KEYS, F.greatest(F.col("at") - half, F.lit(0)).alias("start"), (F.col("at") + length).alias("stop"))
     spans = whole.unionByName(_compared(around, length)).unionByName(_counted(around, length))
     by_text = spans.groupBy(*KEYS).agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
