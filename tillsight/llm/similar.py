@@ -78,6 +78,31 @@ def _features(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(describe, schema)
 
 
+def _meetings(nodes: DataFrame) -> DataFrame:
+    """Edges (a, b) that lead from all nodes with a key in common to the least of them.
+
+    A key may be that of any share of all nodes.  So nodes of one batch are tied to
+    their least first, and only that one goes on to meet those of other batches.
+    """
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(1).flatten().to_numpy()
+            node = np.repeat(batch.column(0).to_numpy(), KEYS)
+            order = np.lexsort((node, keys))
+            keys, node = keys[order], node[order]
+            begins = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+            least = node[begins][np.cumsum(begins) - 1]
+            ties = np.unique(np.stack([node, least], axis=1)[node != least], axis=0)
+            # Ties are complete; a key of their own keeps them apart from the rest.
+            columns = [np.concatenate(c) for c in ((keys[begins], mix(ties[:, 0].astype(np.uint64)).view(np.int64)), (node[begins], ties[:, 0]), (node[begins], ties[:, 1]))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "a", "b"])
+
+    tied = nodes.select("node", "keys").mapInArrow(tie, "key long, a long, b long")
+    first = F.min(F.when(F.col("a") == F.col("b"), F.col("a"))).over(Window.partitionBy("key"))
+    return tied.select("a", F.when(F.col("a") == F.col("b"), first).otherwise(F.col("b")).alias("b")).where("a != b")
+
+
 def _sets(texts: DataFrame, size: int) -> DataFrame:
     """The texts' sets as binary columns of 64-bit hashes, beside all other columns."""
     kept = [c for c in texts.columns if c != "text"]
@@ -159,9 +184,7 @@ def link_similar(documents: DataFrame, size: int = 5, percent: int = 75, id_colu
     features = materialize(_features(texts, size), "shingle-keys")
     # Equal sets become one node, named by the smallest id.
     nodes = materialize(features.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.min_by("keys", "doc_id").alias("keys")), "distinct-sets")
-    first = F.min("node").over(Window.partitionBy("key"))
-    meetings = nodes.select("node", F.explode("keys").alias("key")).select(F.col("node").alias("a"), first.alias("b")).where("a != b")
-    families = connected_components(meetings).withColumnRenamed("component", "family")
+    families = connected_components(_meetings(nodes)).withColumnRenamed("component", "family")
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("n_blocks"))
     members = families.join(sizes, "family").join(nodes.select("node", "copies"), "node").withColumnRenamed("node", "doc_id")
     sets = _sets(texts.join(members, "doc_id").dropDuplicates(["doc_id"]), size)
