@@ -22,10 +22,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return language.identify_languages(docs, model).where("accepted").select(docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``key`` that is their id or, without one, a hash of the text."""
+    return docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are near copies of each other, keep the one with the smallest id."""
-    kept = similar.link_similar(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Of documents that are near copies of each other, keep the one with the smallest id.
+
+    Rows that share an id count as one document, so one of them stays.
+    """
+    keyed = _keyed(docs)
+    kept = similar.link_similar(keyed, id_column="key").where("key = component_id").select("key")
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def _with_text(docs: DataFrame, text: str) -> DataFrame:
@@ -34,18 +43,21 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages that occur several times out of the texts; documents of nothing else go."""
-    cut = repeats.remove_repeats(docs).where(F.size("spans") > 0)
+    keyed = _keyed(docs)
+    cut = repeats.remove_repeats(keyed, id_column="key").where(F.size("spans") > 0)
     # A cut may leave part of a character behind, which reads as U+FFFD.
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    changed = docs.join(cut.select("doc_id", whole.alias("kept")).dropDuplicates(["doc_id"]), "doc_id", "left")
-    return _with_text(changed.where("kept is null or trim(kept) != ''").withColumn("kept", F.coalesce("kept", "text")), "kept").select(docs.columns)
+    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    changed = keyed.join(cut.select("key", whole.alias("kept")).dropDuplicates(["key"]), "key", "left")
+    left = changed.where("kept is null or trim(kept) != ''").withColumn("kept", F.coalesce("kept", "text"))
+    return _with_text(left, "kept").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of every secret; all documents stay."""
-    found = secrets.find_secrets(docs).where(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"])
-    marked = docs.join(found, "doc_id", "left").withColumn("marked", F.when(F.col("spans").isNull(), F.col("text")).otherwise(secrets.redact(F.col("text"), F.col("spans"))))
-    return _with_text(marked, "marked").select(docs.columns)
+    keyed = _keyed(docs)
+    found = secrets.find_secrets(keyed, id_column="key").where(F.size("spans") > 0).select("key", "spans").dropDuplicates(["key"])
+    redacted = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secrets.redact(F.col("text"), F.col("spans")))
+    return _with_text(keyed.join(found, "key", "left").withColumn("marked", redacted), "marked").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

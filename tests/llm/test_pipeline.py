@@ -41,6 +41,20 @@ def test_stages(spark, docs):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(by_secret)
 
 
+def test_odd_rows(spark):
+    # Made-up texts and a made-up key.
+    prose = " ".join(f"the green house {i} stands by the water" for i in range(40))
+    rows = [(1, prose, "en", "s"), (1, prose, "en", "s"), (None, "my token=abcdef123456 and the small light of a house", "en", None), (None, None, None, None)]
+    df = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        df = corpus_pipeline.materialize(stage(spark, df, ""), "test")
+    found = {r.doc_id: r.text for r in df.collect()}
+    assert df.count() == 2 and "[secret]" in found[None] and found[1] == prose
+    for _, stage in corpus_pipeline.STAGES:
+        df = corpus_pipeline.materialize(stage(spark, df.where("false"), ""), "test")
+    assert df.count() == 0 and "sequence_id" in df.columns
+
+
 def test_run(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001).select("doc_id", "sequence_id", "length").collect()
     assert len({r.doc_id for r in rows}) > 100 and all(r.length <= 1024 for r in rows)
