@@ -95,13 +95,15 @@ def _shared_anchors(anchors: DataFrame) -> tuple[DataFrame, DataFrame]:
     there are several.  A hash may occur in any share of all texts, so counts are summed
     up before they are shuffled, and no task gathers the anchors of one hash.
     """
-    repeated = anchors.where("copies > 0").groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1")
-    shared = materialize(anchors.join(repeated, "hash", "left_semi"), "shared-anchors")
-    kinds = shared.where("copies > 0").groupBy("hash", "around").agg(F.sum("copies").alias("n_same"), F.min(F.struct(*KEYS, "at")).alias("first"))
+    counted = anchors.where("copies > 0")
+    repeated = counted.groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1")
+    shared = materialize(counted.join(repeated, "hash", "left_semi"), "shared-anchors")
+    kinds = shared.groupBy("hash", "around").agg(F.sum("copies").alias("n_same"), F.min(F.struct(*KEYS, "at")).alias("first"))
     kinds = materialize(kinds, "surroundings")
     whole = shared.join(kinds.where("n_same > 1"), ["hash", "around"], "left_semi")
     several = kinds.groupBy("hash").agg(F.count("*").alias("n_different")).where("n_different > 1")
-    return whole.select(*KEYS, "at"), kinds.join(several, "hash").select("first.*", "hash", "n_different")
+    whole = whole.select(*KEYS, "at").unionByName(anchors.where("copies = 0").select(*KEYS, "at"))
+    return whole, kinds.join(several, "hash").select("first.*", "hash", "n_different")
 
 
 def common_lengths(a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
