@@ -15,6 +15,9 @@ from tillsight.llm.queries import vocabulary_path
 from tillsight.session import materialize
 from tillsight.sources.tables import table_path
 
+#: Words of the shortest passage that may not occur twice.
+PASSAGE_WORDS = 51
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or far from every language of the labelled ones."""
@@ -42,9 +45,9 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages that occur several times out of the texts; documents of nothing else go."""
+    """Take passages of over 50 words that occur several times out of the texts; documents of nothing else go."""
     keyed = _keyed(docs)
-    cut = repeats.remove_repeats(keyed, id_column="key").where(F.size("spans") > 0)
+    cut = repeats.remove_repeated_words(keyed, PASSAGE_WORDS, id_column="key").where(F.size("spans") > 0)
     # A cut may leave part of a character behind, which reads as U+FFFD.
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     changed = keyed.join(cut.select("key", whole.alias("kept")).dropDuplicates(["key"]), "key", "left")

@@ -58,3 +58,14 @@ def test_odd_rows(spark):
 def test_run(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001).select("doc_id", "sequence_id", "length").collect()
     assert len({r.doc_id for r in rows}) > 100 and all(r.length <= 1024 for r in rows)
+
+
+def test_passages_of_short_words_are_cut(spark):
+    # Made-up texts that share 51 words of under 400 bytes.
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(4)) for _ in range(n))
+    passage = prose(51)
+    rows = [(i, f"{prose(60)} {passage} {prose(60)}", "en", "s", 0) for i in range(2)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, df, "").collect()}
+    assert cut == {i: text.replace(passage, "") for i, text, *_ in rows}

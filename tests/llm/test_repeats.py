@@ -68,3 +68,17 @@ def test_stored_documents(spark, sf0001):
     for row in queries.repeated_passages(spark, sf0001).collect():
         n_bytes, n_removed, n_spans, kept = want[row.doc_id]
         assert (row.n_bytes, row.n_removed, row.n_spans, row.kept_sha256) == (n_bytes, n_removed, n_spans, hashlib.sha256(kept).hexdigest())
+
+
+def test_runs_of_words(spark):
+    rng = random.Random(5)
+    word = lambda n: "".join(rng.choice("abcdefghij") for _ in range(n))
+    prose = lambda n, size=5: " ".join(word(size) for _ in range(n))
+    long, letters, short, one, other = prose(51), prose(51, 1), prose(50), prose(30), prose(30)
+    # Made-up texts: ``one`` and ``other`` are two short repeats that stand side by side once.
+    parts = [(long,), (long,), (letters,), (letters,), (short,), (short,), (one, other), (one,), (other,)]
+    texts = [" ".join([prose(20), *p, prose(20)]) for p in parts]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeated_words(df, 51).collect()}
+    want = {i: text.replace(long, "").replace(letters, "") for i, text in enumerate(texts)}
+    assert kept == want

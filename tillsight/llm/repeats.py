@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsight.llm.textbytes import mix, prefix_sums, span_hashes, text_chunks, window_hashes
+from tillsight.llm.textbytes import IS_SPACE, mix, prefix_sums, span_hashes, text_chunks, window_hashes, word_spans
 from tillsight.session import materialize
 
 LENGTH = 400
@@ -239,6 +239,51 @@ def _counted(around: DataFrame, length: int) -> DataFrame:
     return starts.join(repeated, "string", "left_semi").select(*KEYS, "start", (F.col("start") + length).alias("stop"))
 
 
+def merge_spans(spans: list[dict[str, int]], n_bytes: int) -> list[dict[str, int]]:
+    """Join spans that touch or overlap; they come sorted and end with the text."""
+    merged: list[dict[str, int]] = []
+    for found in spans:
+        stop = min(found["stop"], n_bytes)
+        if merged and found["start"] <= merged[-1]["stop"]:
+            merged[-1]["stop"] = max(merged[-1]["stop"], stop)
+        else:
+            merged.append({"start": found["start"], "stop": stop})
+    return merged
+
+
+def _repeated_words(texts: DataFrame, words: int) -> DataFrame:
+    """Spans of the runs of ``words`` whole words that occur several times.
+
+    Only runs within the spans found so far are counted.  Such a span may be made of
+    several shorter repeats side by side, so its own length says nothing.
+    """
+    schema = T.StructType([texts.schema["doc_id"], texts.schema["digest"], T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType()), T.StructField("run", T.LongType())])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, starts, stops, hashes = [], [], [], []
+            for i, (text, spans) in enumerate(zip(batch.column(2), batch.column(3))):
+                data = np.frombuffer(text.as_buffer().to_pybytes(), np.uint8)
+                merged = merge_spans(spans.as_py(), len(data))
+                first, last = word_spans(~IS_SPACE[data], np.array([0, len(data)]))
+                start, stop = first[: max(len(first) - words + 1, 0)], last[words - 1 :]
+                span = np.searchsorted([m["start"] for m in merged], start, side="right") - 1
+                inside = (span >= 0) & (stop <= np.array([m["stop"] for m in merged])[span])
+                if inside.any():
+                    owners.append(np.full(inside.sum(), i))
+                    starts.append(start[inside])
+                    stops.append(stop[inside])
+                    hashes.append(span_hashes(prefix_sums(data), start[inside], stop[inside]))
+            if owners:
+                owner = pa.array(np.concatenate(owners))
+                start, stop = (pa.array(np.concatenate(x).astype(np.int32)) for x in (starts, stops))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), batch.column(1).take(owner), start, stop, pa.array(np.concatenate(hashes).view(np.int64))], schema.names)
+
+    found = materialize(texts.where("spans is not null").select(*KEYS, "text", "spans").mapInArrow(runs, schema), "runs-of-words")
+    repeated = found.groupBy("run").count().where("count > 1")
+    return found.join(repeated, "run", "left_semi").select(*KEYS, "start", "stop")
+
+
 def _without_spans(texts: DataFrame) -> DataFrame:
     """Join each text's spans and take them out."""
     span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())])
@@ -249,13 +294,7 @@ def _without_spans(texts: DataFrame) -> DataFrame:
             sizes, joined, kept = [], [], []
             for text, spans in zip(batch.column(1), batch.column(2)):
                 data = text.as_buffer().to_pybytes()
-                merged: list[dict[str, int]] = []
-                for found in spans.as_py() or ():
-                    stop = min(found["stop"], len(data))
-                    if merged and found["start"] <= merged[-1]["stop"]:
-                        merged[-1]["stop"] = max(merged[-1]["stop"], stop)
-                    else:
-                        merged.append({"start": found["start"], "stop": stop})
+                merged = merge_spans(spans.as_py() or [], len(data))
                 edges = [0, *(x for m in merged for x in (m["start"], m["stop"])), len(data)]
                 sizes.append(len(data))
                 joined.append(merged)
@@ -267,6 +306,25 @@ def _without_spans(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", "text", "spans").mapInArrow(cut, schema)
 
 
+def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    by_text = spans.groupBy(*KEYS).agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+    return texts.join(by_text, KEYS, "left")
+
+
+def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
+
+
+def _repeats(texts: DataFrame, length: int) -> DataFrame:
+    """Spans that together cover all strings of ``length`` bytes that occur several times."""
+    half = length // 2
+    anchors = materialize(_anchors(texts, length), "anchors")
+    whole, compared = _shared_anchors(anchors)
+    around = _surroundings(texts, compared, length)
+    whole = whole.select(*KEYS, F.greatest(F.col("at") - half, F.lit(0)).alias("start"), (F.col("at") + length).alias("stop"))
+    return whole.unionByName(_compared(around, length)).unionByName(_counted(around, length))
+
+
 def remove_repeats(documents: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``n_bytes``, the repeated ``spans`` and what is ``kept``.
 
@@ -278,12 +336,17 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_column: str =
     A null text counts as empty.  Repeated rows count as documents of their own, so
     their texts are repeats of each other.  Other columns are left out.
     """
-    texts = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
-    half = length // 2
-    anchors = materialize(_anchors(texts, length), "anchors")
-    whole, compared = _shared_anchors(anchors)
-    around = _surroundings(texts, compared, length)
-    whole = whole.select(*KEYS, F.greatest(F.col("at") - half, F.lit(0)).alias("start"), (F.col("at") + length).alias("stop"))
-    spans = whole.unionByName(_compared(around, length)).unionByName(_counted(around, length))
-    by_text = spans.groupBy(*KEYS).agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-    return _without_spans(texts.join(by_text, KEYS, "left")).withColumnRenamed("doc_id", id_column)
+    texts = _texts(documents, id_column, text_column)
+    return _without_spans(_with_spans(texts, _repeats(texts, length))).withColumnRenamed("doc_id", id_column)
+
+
+def remove_repeated_words(documents: DataFrame, words: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """As ``remove_repeats``, for passages of at least ``words`` words, however short these are.
+
+    Words are what white space separates.  The spans cover each run of ``words`` whole
+    words that also stands elsewhere, byte for byte.
+    """
+    texts = _texts(documents, id_column, text_column)
+    # So many words of one letter have a byte more than this; searches need an even length.
+    found = _with_spans(texts, _repeats(texts, 2 * words - 2))
+    return _without_spans(_with_spans(texts, _repeated_words(found, words))).withColumnRenamed("doc_id", id_column)
