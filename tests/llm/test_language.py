@@ -1,5 +1,7 @@
 """Language identification on held-out texts and odd ones."""
 
+import random
+
 import pytest
 
 from tillsight.llm import language, queries
@@ -48,3 +50,25 @@ def test_frequent_text_leaves_room_for_others(spark, labelled):
     df = spark.createDataFrame([("die katze und der hund",), ("guten tag",)], "text string")
     assert [r.lang_pred for r in language.identify_languages(df, model).collect()] == ["de", "de"]
     assert set(model.languages) == {"de", "en", "fr"}
+
+
+def test_unlearned_languages_and_random_letters(spark, sf001):
+    rng = random.Random(8)
+    documents = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = language.fit_languages(documents)
+    # Sentences and random letters made up for the test.
+    strange = [
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi nad rzekę, żeby zobaczyć zachód słońca i porozmawiać o wakacjach.",
+        "Dün akşam arkadaşlarımla birlikte nehir kenarına gittik ve güneşin batışını izledik, sonra eve döndük.",
+        "Eilen illalla menimme ystävien kanssa joen rannalle katsomaan auringonlaskua ja puhumaan lomasta.",
+        "Вчера вечером мы пошли с друзьями на берег реки, чтобы посмотреть закат и поговорить об отпуске.",
+        "Χθες το βράδυ πήγαμε με φίλους στο ποτάμι για να δούμε το ηλιοβασίλεμα και να μιλήσουμε.",
+        "昨天晚上我们和朋友一起去河边看日落,聊了聊假期的计划,然后走路回家吃晚饭。",
+        " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(2, 9))) for _ in range(60)),
+    ]
+    found = language.identify_languages(spark.createDataFrame([(t,) for t in strange], "text string"), model).collect()
+    assert [r.text for r in found if r.accepted] == []
+    # Short openings of learned texts still pass.
+    short = language.identify_languages(documents.where("n_chars > 100").selectExpr("substring(text, 1, 30) as text"), model)
+    accepted, n = short.selectExpr("count_if(accepted)", "count(*)").first()
+    assert accepted >= 0.97 * n

@@ -4,7 +4,9 @@ A text becomes a vector of hashed letter n-grams, weighted by TF-IDF and scaled
 length one.  Each language has a few centroids, found by clustering its training
 texts, so that different kinds of text in one language don't blur into one mean.  A
 text belongs to the language of the centroid with the largest cosine, and to none
-if that cosine is far smaller than for any text that the centroids were made from.
+if that cosine is far smaller than for most texts of the language with as many
+letters.  The fewer letters, the smaller are the cosines of clean texts too, so each
+length has a bound of its own, measured on texts that the centroids don't know.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ N_FEATURES = 4096
 GRAMS = (2, 3)
 #: Vectors held at a time.
 MAX_ROWS = 512
+#: Numbers of letters (in bytes) from which on a bound of its own holds.
+LETTERS = np.array([4, 8, 16, 32, 64, 128, 256, 512, 1024, 2048])
+#: Bytes kept of a sampled text to measure the bounds on.
+OPENING_BYTES = 4096
 #: Name of "no language".
 UNKNOWN = "und"
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 31, max(GRAMS), dtype=np.uint32) | np.uint32(1)
@@ -34,7 +40,11 @@ _FACTORS = np.random.default_rng(7).integers(1, 1 << 31, max(GRAMS), dtype=np.ui
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids with their languages, the least cosine each accepts, and feature weights."""
+    """Centroids with their languages, the least cosines each accepts, and feature weights.
+
+    ``least`` has a row per centroid, and columns for fewer letters than ``LETTERS``
+    begins with and for each of its steps.
+    """
 
     languages: list[str]
     centroids: np.ndarray
@@ -43,7 +53,7 @@ class LanguageModel:
 
 
 def _counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """n-gram counts per text, and whether it has a letter.
+    """n-gram counts per text, and its number of letters in bytes.
 
     Only n-grams that hold a letter count, with all other signs alike, so numbers
     and punctuation say nothing about the language.
@@ -62,8 +72,7 @@ def _counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
                 code ^= code >> np.uint32(15)
             inside = (text[:n] == text[size - 1 :]) & (letters[:n] | letters[size - 1 :])
             counts += np.bincount(text[:n][inside] * N_FEATURES + code[inside] % N_FEATURES, minlength=len(counts))
-    has_letter = np.bincount(text[letters], minlength=n_texts) > 0
-    return counts.reshape(n_texts, N_FEATURES), has_letter
+    return counts.reshape(n_texts, N_FEATURES), np.bincount(text[letters], minlength=n_texts)
 
 
 def _unit_vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -101,8 +110,34 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray,
     return centroids, (vectors @ centroids.T).argmax(axis=1)
 
 
+def _pieces(opening: str, n: int) -> list[str]:
+    """Up to three parts of a text with ``n`` letters: from its start, middle and end."""
+    data = opening.encode()
+    letters = np.flatnonzero(byte_classes(np.frombuffer(data, np.uint8)) == LETTER)
+    spare = len(letters) - n
+    return [data[letters[first] : letters[first + n - 1] + 1].decode(errors="ignore") for first in sorted({0, spare // 2, spare})] if spare >= 0 else []
+
+
+def _least_cosines(vectors: np.ndarray, openings: list[str], weights: np.ndarray, clusters: int, missed: float, tolerance: float) -> np.ndarray:
+    """The least cosine to accept by number of letters, see ``LanguageModel``.
+
+    Each half of the texts is cut into pieces and compared with centroids of the other.
+    The lowest share of ``missed`` is left out, as texts also quote other languages.
+    """
+    cosines: list[list[np.ndarray]] = [[] for _ in LETTERS]
+    for side in (0, 1):
+        others = vectors[1 - side :: 2]
+        centroids = _cluster(others if len(others) else vectors, clusters)[0]
+        for found, n in zip(cosines, LETTERS):
+            pieces = [piece for opening in openings[side::2] for piece in _pieces(opening, n)]
+            for _, data, offsets in text_chunks(pa.array(pieces, pa.string()), max_rows=MAX_ROWS):
+                found.append((_unit_vectors(_counts(data, offsets)[0], weights) @ centroids.T).max(axis=1))
+    least = [tolerance * np.quantile(np.concatenate(found), missed) if found else 0.0 for found in cosines]
+    return np.maximum.accumulate([0.0, *least])
+
+
 def _samples(known: DataFrame, per_language: int, max_languages: int) -> DataFrame:
-    """(lang, digest, counts) of about ``2 * per_language`` different texts per language.
+    """(lang, digest, counts, opening) of about ``2 * per_language`` different texts per language.
 
     Texts with small hashes are taken, each once however often it occurs.
     """
@@ -122,21 +157,22 @@ def _samples(known: DataFrame, per_language: int, max_languages: int) -> DataFra
             batch = batch.take(pa.array(new, pa.int64()))
             for row, data, offsets in text_chunks(batch.column(2), max_rows=MAX_ROWS):
                 counts = [c.tobytes() for c in _counts(data, offsets)[0].astype(np.float32)]
-                yield pa.RecordBatch.from_arrays([*batch.slice(row, len(counts)).columns[:2], pa.array(counts, pa.binary())], ["lang", "digest", "counts"])
+                openings = [data[start : min(start + OPENING_BYTES, stop)].tobytes().decode(errors="ignore") for start, stop in zip(offsets[:-1], offsets[1:])]
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, len(counts)).columns[:2], pa.array(counts, pa.binary()), pa.array(openings, pa.string())], ["lang", "digest", "counts", "opening"])
 
     sampled = known.where(wanted).select("lang", digest.alias("digest"), "text")
-    return sampled.mapInArrow(count, "lang string, digest long, counts binary").dropDuplicates(["lang", "digest"])
+    return sampled.mapInArrow(count, "lang string, digest long, counts binary, opening string").dropDuplicates(["lang", "digest"])
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int = 4, tolerance: float = 0.1, max_languages: int = 400) -> LanguageModel:
+def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int = 4, missed: float = 0.05, tolerance: float = 0.6, max_languages: int = 400) -> LanguageModel:
     """A model from rows of (text, lang).
 
     Feature weights come from all texts.  Centroids come from at most
     ``per_language`` different texts of each language, those with the smallest hashes,
     so the sample is bounded and the same each time; each language is clustered in a
     task of its own.  A language accepts texts whose cosine is at least ``tolerance``
-    times the smallest among the texts its centroids were made from, so that short
-    texts pass.
+    times what all but a share of ``missed`` of its held-out texts with as many letters
+    reach.
 
     Rows without text or language don't count.  If none are left, the model calls
     every text ``und`` and accepts those with letters.
@@ -144,7 +180,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int =
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
     found, n_texts = _document_frequencies(known.select("text"))
     if not n_texts:
-        return LanguageModel([UNKNOWN], np.zeros((1, N_FEATURES)), np.zeros(1), np.ones(N_FEATURES))
+        return LanguageModel([UNKNOWN], np.zeros((1, N_FEATURES)), np.zeros((1, len(LETTERS) + 1)), np.ones(N_FEATURES))
     weights = np.log((1 + n_texts) / (1 + found)) + 0.05
     # What no training text holds weighs as much as the average, not more than all else.
     weights[found == 0] = weights[found > 0].mean() if found.any() else 1.0
@@ -153,14 +189,11 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int =
         chosen = sample.assign(position=sample.digest % (1 << 30)).sort_values(["position", "digest"]).head(per_language)
         vectors = _unit_vectors(np.stack([np.frombuffer(c, np.float32) for c in chosen.counts]), weights)
         centroids, own = _cluster(vectors, clusters)
-        cosines = (vectors * centroids[own]).sum(axis=1)
-        # A text that is a centroid by itself says nothing about distances.
-        grouped = np.bincount(own)[own] > 1
-        least = tolerance * cosines[grouped if grouped.any() else slice(None)].min()
+        least = _least_cosines(vectors, list(chosen.opening), weights, clusters, missed, tolerance)
         used = np.unique(own)
-        return pd.DataFrame({"lang": sample.lang.iloc[0], "cluster": used, "least": least, "centroid": [centroids[c].tobytes() for c in used]})
+        return pd.DataFrame({"lang": sample.lang.iloc[0], "cluster": used, "least": [least.tolist()] * len(used), "centroid": [centroids[c].tobytes() for c in used]})
 
-    fitted = _samples(known, per_language, max_languages).groupBy("lang").applyInPandas(cluster, "lang string, cluster long, least double, centroid binary")
+    fitted = _samples(known, per_language, max_languages).groupBy("lang").applyInPandas(cluster, "lang string, cluster long, least array<double>, centroid binary")
     rows = sorted(fitted.collect(), key=lambda row: (row.lang, row.cluster))
     return LanguageModel([r.lang for r in rows], np.stack([np.frombuffer(r.centroid) for r in rows]), np.array([r.least for r in rows]), weights)
 
@@ -181,11 +214,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column(position), max_rows=MAX_ROWS):
-                counts, has_letter = _counts(data, offsets)
+                counts, letters = _counts(data, offsets)
+                has_letter = letters > 0
                 cosines = _unit_vectors(counts, model.weights) @ model.centroids.T
                 nearest = cosines.argmax(axis=1)
                 score = np.where(has_letter, np.clip(cosines.max(axis=1), 0, 1), 0.0)
-                accepted = has_letter & (score >= model.least[nearest])
+                accepted = has_letter & (score >= model.least[nearest, np.searchsorted(LETTERS, letters, side="right")])
                 part = batch.slice(row, len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names[np.where(has_letter, nearest, -1)], pa.string()), pa.array(score), pa.array(accepted)], schema.names)
 
