@@ -60,3 +60,12 @@ def test_few_and_no_vectors(spark):
         assert [(r.query_id, r["rank"], r.vec_id) for r in search(few, F.col("vec_id") == 1).orderBy("rank").collect()] in ([(1, 1, 0), (1, 2, 2)], [(1, 1, 2), (1, 2, 0)])
         assert search(few.where("false"), F.col("vec_id") == 1).count() == 0
         assert search(few.where("vec_id = 1"), F.col("vec_id") == 1).count() == 0
+
+
+@pytest.mark.parametrize("search", [exact_search.top_inner_products, nearest.nearest_by_cosine])
+def test_repeated_ids_take_one_place(spark, search):
+    # Made up: item 1 comes nearest, in equal rows and with slightly different vectors.
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.01])] * 60 + [(1, [1.0, 0.01 + i / 1000]) for i in range(60)] + [(i, [1.0, i / 10]) for i in range(2, 9)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    # Distances grow with the id; inner products tie, so the smaller ids come first.
+    assert [r.vec_id for r in search(df, F.col("vec_id") == 0).orderBy("rank").collect()] == [1, 2, 3, 4, 5]

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.vectors import best_of, search_blocks
+from tillsight.llm.vectors import bar_of, best_of, search_blocks
 
 #: Terms looked up between two tests of which vectors are still competitive.
 STEP = 8
@@ -40,7 +40,7 @@ def max_score(ids: np.ndarray, items: np.ndarray, query_ids: np.ndarray, queries
         scores = scores[others]
         leaders = others[np.argpartition(-scores, min(4 * k, len(scores)) - 1)[: 4 * k]]
         whole = items[leaders] @ query
-        bar = np.partition(whole, len(whole) - k)[len(whole) - k] if len(whole) >= k else -np.inf
+        bar = bar_of(ids[leaders], whole, k)
         at = essential
         while True:
             competitive = scores + rest[at] >= bar

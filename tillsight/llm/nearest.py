@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.vectors import best_of, search_blocks
+from tillsight.llm.vectors import bar_of, best_of, search_blocks
 
 #: Standard errors that the bound allows for; larger finds more and compares more.
 ERRORS = 2.5
@@ -55,7 +55,7 @@ def one_bit_search(ids: np.ndarray, items: np.ndarray, query_ids: np.ndarray, qu
 
         leaders = np.argpartition(-estimate, min(LEADERS * k, n_others) - 1)[: min(LEADERS * k, n_others)]
         known = cosines(leaders)
-        bar = np.partition(known, len(known) - k)[len(known) - k] if len(known) >= k else -np.inf
+        bar = bar_of(ids[leaders], known, k)
         chosen = np.flatnonzero((estimate + margin >= bar) & (ids != query_id))
         chosen = np.union1d(chosen, leaders)
         scores = cosines(chosen)

@@ -24,13 +24,19 @@ ShardSearch = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tu
 
 
 def best_of(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` best scores, best first, ties to the smaller id."""
-    if len(scores) > k:
-        cut = np.partition(scores, len(scores) - k)[len(scores) - k]
-        kept = np.flatnonzero(scores >= cut)
-    else:
-        kept = np.arange(len(scores))
-    return kept[np.lexsort((ids[kept], -scores[kept]))[:k]]
+    """Positions of the ``k`` ids with the best scores, best first, ties to the smaller id.
+
+    An id that occurs several times counts once, with its best score.
+    """
+    order = np.lexsort((-scores, ids))
+    own = order[np.append(True, ids[order[1:]] != ids[order[:-1]])] if len(order) else order
+    return own[np.lexsort((ids[own], -scores[own]))[:k]]
+
+
+def bar_of(ids: np.ndarray, scores: np.ndarray, k: int) -> float:
+    """The score that ``k`` different ids reach, or less than any if there are fewer."""
+    best = best_of(ids, scores, k)
+    return scores[best[-1]] if len(best) == k else -np.inf
 
 
 def search_blocks(vectors: DataFrame, is_query: Column, search: ShardSearch, k: int, score_type: str, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -49,8 +55,10 @@ def search_blocks(vectors: DataFrame, is_query: Column, search: ShardSearch, k:
     spread = F.xxhash64("vec_id", "vector")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     one_of = lambda n: F.pmod(spread, F.lit(n)).cast("int")
-    shard = usable.select("vec_id", "vector", one_of(shards).alias("shard"), every(groups).alias("group"))
-    group = usable.where("is_query").select("vec_id", "vector", every(shards).alias("shard"), one_of(groups).alias("group"))
+    # Repeated rows would all meet in one shard.
+    items, wanted = (rows.select("vec_id", "vector").dropDuplicates() for rows in (usable, usable.where("is_query")))
+    shard = items.select("vec_id", "vector", one_of(shards).alias("shard"), every(groups).alias("group"))
+    group = wanted.select("vec_id", "vector", every(shards).alias("shard"), one_of(groups).alias("group"))
 
     def run(items: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if items.empty or queries.empty:
