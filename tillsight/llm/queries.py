@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import bpe, chat, exact_search, language, licenses, nearest, packing, repeats, secrets, similar
+from tillsight.llm import bpe, chat, exact_search, language, licenses, nearest, packing, ranked_search, repeats, secrets, similar, whitening, window_filling
 from tillsight.sources.tables import table_path
 
 #: Byte-level vocabulary in the folder that TOKENIZER_DIR names.
@@ -35,6 +35,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def window_filling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in full training sequences of 2048 tokens."""
+    pieces = window_filling.fill_windows(_table(spark, data_dir, "documents"), vocabulary_path())
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them."""
     encoded = bpe.encode_documents(_table(spark, data_dir, "documents"), vocabulary_path())
@@ -58,11 +64,22 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_search.top_inner_products(_table(spark, data_dir, "embeddings"), _is_query())
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that the words of each benchmark item speak for most."""
+    return ranked_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors by cosine for every fiftieth vector."""
     return nearest.nearest_by_cosine(_table(spark, data_dir, "embeddings"), _is_query())
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's coordinates on the four directions in which all vectors differ most."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats passages of 400 bytes or more, and a digest of the rest."""
     found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
