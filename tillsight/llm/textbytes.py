@@ -77,9 +77,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Running polynomial sums of the bytes, from which any span's hash follows."""
+    """Running polynomial sums of bytes or other numbers, from which any span's hash follows."""
+    codes = _BYTE_CODES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(1))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power_table("up", _BASE, len(data)), out=sums[1:])
+    np.cumsum(codes * _power_table("up", _BASE, len(data)), out=sums[1:])
     return sums
 
 
