@@ -19,48 +19,68 @@ from tillsight.sources.tables import table_path
 PASSAGE_WORDS = 51
 
 
+def _named_apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents under column names that no operator uses, and these names by the old ones.
+
+    A ``key`` is added, which is the document's id or, without one, a hash of its text.
+    """
+    names = {column: f"column{i}" for i, column in enumerate(docs.columns)}
+    apart = docs.toDF(*names.values())
+    return apart.withColumn("key", F.coalesce(names["doc_id"], F.xxhash64(names["text"]))), names
+
+
+def _named_back(apart: DataFrame, names: dict[str, str], text: str | None = None) -> DataFrame:
+    """The documents under their own names, with the column ``text`` as their texts."""
+    if text:
+        apart = apart.withColumn(names["text"], F.col(text))
+        if "n_chars" in names:
+            apart = apart.withColumn(names["n_chars"], F.length(text).cast(apart.schema[names["n_chars"]].dataType))
+    return apart.select(*names.values()).toDF(*names)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or far from every language of the labelled ones."""
+    apart, names = _named_apart(docs)
     model = language.fit_languages(docs)
-    return language.identify_languages(docs, model).where("accepted").select(docs.columns)
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a ``key`` that is their id or, without one, a hash of the text."""
-    return docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
+    return _named_back(language.identify_languages(apart, model, names["text"]).where("accepted"), names)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are near copies of each other, keep the one with the smallest id.
 
-    Rows that share an id count as one document, so one of them stays.
+    Rows that share an id are parts of one document: they stay or go together, and of
+    equal ones one stays.
     """
-    keyed = _keyed(docs)
-    kept = similar.link_similar(keyed, id_column="key").where("key = component_id").select("key")
-    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
-
-
-def _with_text(docs: DataFrame, text: str) -> DataFrame:
-    return docs.withColumns({"text": F.col(text), "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)})
+    apart, names = _named_apart(docs)
+    kept = similar.link_similar(apart, id_column="key", text_column=names["text"]).where("key = component_id").select("key")
+    once = apart.join(kept, "key", "left_semi").withColumn("digest", F.xxhash64(names["text"])).dropDuplicates(["key", "digest"])
+    return _named_back(once, names)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages of over 50 words that occur several times out of the texts; documents of nothing else go."""
-    keyed = _keyed(docs)
-    cut = repeats.remove_repeated_words(keyed, PASSAGE_WORDS, id_column="key").where(F.size("spans") > 0)
+    """Take passages of over 50 words that occur several times out of the texts; documents of nothing else go.
+
+    Where few words begin, as in scripts without spaces, so do passages of 400 bytes.
+    """
+    apart, names = _named_apart(docs)
+    # Texts are told apart by their hash too, as rows may share an id.
+    keyed = apart.withColumn("key", F.struct("key", F.xxhash64(names["text"]).alias("digest")))
+    cut = repeats.remove_repeated_passages(keyed, PASSAGE_WORDS, id_column="key", text_column=names["text"]).where(F.size("spans") > 0)
     # A cut may leave part of a character behind, which reads as U+FFFD.
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     changed = keyed.join(cut.select("key", whole.alias("kept")).dropDuplicates(["key"]), "key", "left")
-    left = changed.where("kept is null or trim(kept) != ''").withColumn("kept", F.coalesce("kept", "text"))
-    return _with_text(left, "kept").select(docs.columns)
+    left = changed.where("kept is null or trim(kept) != ''").withColumn("kept", F.coalesce("kept", names["text"]))
+    return _named_back(left, names, "kept")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of every secret; all documents stay."""
-    keyed = _keyed(docs)
-    found = secrets.find_secrets(keyed, id_column="key").where(F.size("spans") > 0).select("key", "spans").dropDuplicates(["key"])
-    redacted = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secrets.redact(F.col("text"), F.col("spans")))
-    return _with_text(keyed.join(found, "key", "left").withColumn("marked", redacted), "marked").select(docs.columns)
+    apart, names = _named_apart(docs)
+    keyed = apart.withColumn("key", F.struct("key", F.xxhash64(names["text"]).alias("digest")))
+    found = secrets.find_secrets(keyed, id_column="key", text_column=names["text"]).where(F.size("spans") > 0).select("key", "spans").dropDuplicates(["key"])
+    text = F.col(names["text"])
+    redacted = F.when(F.col("spans").isNull(), text).otherwise(secrets.redact(text, F.col("spans")))
+    return _named_back(keyed.join(found, "key", "left").withColumn("marked", redacted), names, "marked")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

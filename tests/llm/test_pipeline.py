@@ -69,3 +69,17 @@ def test_passages_of_short_words_are_cut(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, df, "").collect()}
     assert cut == {i: text.replace(passage, "") for i, text, *_ in rows}
+
+
+def test_columns_of_any_name_and_rows_that_share_an_id(spark):
+    # Made-up texts and a made-up key; the columns are named like those of the operators.
+    prose = lambda k: " ".join(f"the green house {i * k} stands by the water" for i in range(40))
+    rows = [(1, prose(3), "en", 5, 0.5, "a", "b", None), (1, prose(7) + " token=abcdef123456", "en", 6, 0.5, "a", "b", None), (2, prose(11), "en", 7, 0.5, "a", "b", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, key int, score double, kept string, spans string, accepted string")
+    columns = df.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        df = corpus_pipeline.materialize(stage(spark, df, ""), "test")
+        assert df.columns == columns
+    found = {(r.doc_id, r.key): r for r in df.collect()}
+    assert set(found) == {(1, 5), (1, 6), (2, 7)} and all((r.score, r.kept, r.spans, r.accepted) == (0.5, "a", "b", None) for r in found.values())
+    assert found[1, 6].text == prose(7) + " [secret]"
