@@ -85,11 +85,44 @@ def test_few_sequences_are_needed():
     assert bins.n_made <= 1.02 * sizes.sum() / 1024
 
 
-def test_packed_digest(spark, sf0001, tokenizer):
+def check_places(rows, length):
+    """That sequences have no gaps and aren't too long; returns how many there are."""
+    by_sequence = {}
+    for row in rows:
+        by_sequence.setdefault(row.sequence_id, []).append((row.offset, row.length))
+    for places in by_sequence.values():
+        at = 0
+        for offset, size in sorted(places):
+            assert offset == at
+            at += size
+        assert at <= length
+    return len(by_sequence)
+
+
+def test_packed_documents(spark, sf0001, tokenizer):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
-    for row in queries.packed_documents(spark, sf0001).collect():
+    rows, sizes = queries.packed_documents(spark, sf0001).collect(), {}
+    for row in rows:
         ids = [*tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids, 2][row.start : row.start + row.length]
         assert row.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+        sizes[row.doc_id] = sizes.get(row.doc_id, 0) + row.length
+    assert sizes == {i: len(tokenizer.encode(t, add_special_tokens=False).ids) + 1 for i, t in texts.items()}
+    # Best fit of the pieces by falling length, the best that is known to be quick.
+    free = []
+    for size in sorted((r.length for r in rows), reverse=True):
+        fits = [f for f in free if f >= size]
+        if fits:
+            free.remove(min(fits))
+        free.append((min(fits) if fits else 1024) - size)
+    assert check_places(rows, 1024) <= 1.02 * len(free)
+
+
+def test_many_small_partitions_need_few_more_sequences(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, "word " * int(n)) for i, n in enumerate(rng.integers(1, 90, 3000))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = [check_places(packing.pack_documents(df.repartition(n), queries.vocabulary_path(), length=100).collect(), 100) for n in (1, 200)]
+    assert counts[1] <= 1.02 * counts[0]
 
 
 def test_empty_table(documents):

@@ -5,9 +5,10 @@ kept elsewhere.  Texts are written out; every other part leaves a placeholder, i
 order, and an entry in the conversation's attachments with the number of tokens
 that it takes up once expanded.
 
-Control strings start with ``<|``.  Texts never hold that pair: there a backslash
-comes between the two signs, and backslashes are doubled, so escaping is undone
-exactly.
+Control strings start with ``<|``.  Texts never hold that pair, nor can it arise
+between two of them: a backslash comes between the two signs and before a ``|`` that
+begins a text, and backslashes are doubled, so escaping is undone exactly.
+Placeholders start with ``<|part:``, whatever the part is called.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TURN, CONTENT, END = "<|turn|>", "<|content|>", "<|end|>"
+TURN, CONTENT, END, PART = "<|turn|>", "<|content|>", "<|end|>", "<|part:"
 #: Tokens per unit of an attachment: image tiles, seconds of sound, document pages.
 TOKENS_PER_UNIT = {"image": 256, "audio": 25, "document": 512}
 PART_TYPE = "array<struct<kind:string,text:string,ref:string,units:int>>"
@@ -23,7 +24,8 @@ PART_TYPE = "array<struct<kind:string,text:string,ref:string,units:int>>"
 
 def escape(text: Column) -> Column:
     """The text without control strings."""
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    inner = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.when(F.startswith(text, F.lit("|")), F.concat(F.lit("\\"), inner)).otherwise(inner)
 
 
 def unescape(text: Column) -> Column:
@@ -75,7 +77,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
             F.transform(
                 turn.parts,
                 lambda part: _segment(
-                    F.when(_is_text(part), escape(F.coalesce(part.text, F.lit("")))).otherwise(F.concat(F.lit("<|"), escape(part.kind), F.lit("|>"))),
+                    F.when(_is_text(part), escape(F.coalesce(part.text, F.lit("")))).otherwise(F.concat(F.lit(PART), escape(part.kind), F.lit("|>"))),
                     (turn.role == trained_role) & _is_text(part),
                 ),
             ),

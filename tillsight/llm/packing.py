@@ -3,8 +3,10 @@
 Bounded-space online best fit: a task keeps a fixed number of sequences open.  A
 piece goes to the open sequence that it fills best; when all are taken and none has
 room, the fullest is closed.  Free lengths are kept as bits of one integer, so both
-choices are bit operations.  Tasks pack their own documents and need no shuffle; a
-task that runs again after a lost executor packs the same rows in the same way.
+choices are bit operations.  Tasks pack their own documents and need no shuffle.
+
+The pieces in sequences that tasks leave part-filled are packed once more, the largest
+first.  Only their lengths and places are moved about for that, not their tokens.
 """
 
 from __future__ import annotations
@@ -17,13 +19,20 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillsight.functions.sizing import broadcast_if_small
 from tillsight.llm.bpe import MergeAutomaton, WordTable
 from tillsight.llm.textbytes import text_chunks
+from tillsight.session import materialize
 
 #: Open sequences per task: enough that nearly every free length is on offer.
 OPEN_SEQUENCES = 4096
+#: Share of its length from which on a sequence counts as filled.
+FILLED = 0.995
+#: Pieces of part-filled sequences that one task packs anew.
+MOVED_ROWS = 500_000
 
 
 class OpenSequences:
@@ -84,6 +93,23 @@ def ranked_words(path: str) -> RankedWords:
     return RankedWords(path)
 
 
+def _moved_pieces(packed: DataFrame, length: int, open_sequences: int) -> DataFrame:
+    """(sequence_id, offset, into, at): where the pieces of part-filled sequences go."""
+    used = packed.groupBy("sequence_id").agg(F.sum("length").alias("used")).where(F.col("used") < FILLED * length)
+    pieces = materialize(packed.select("sequence_id", "offset", "length").join(used, "sequence_id", "left_semi"), "part-filled-sequences")
+    tasks = -(-pieces.count() // MOVED_ROWS) or 1
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Numbers beyond those of the tasks that packed first.
+        bins, first_id = OpenSequences(length, open_sequences), (TaskContext.get().partitionId() + (1 << 22)) << 40
+        for batch in batches:
+            places = np.array([bins.place(n) for n in batch.column(2).to_pylist()], np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(places[:, 0] + first_id), pa.array(places[:, 1])], ["sequence_id", "offset", "into", "at"])
+
+    by_size = pieces.repartition(tasks, "sequence_id").sortWithinPartitions(F.desc("length"), "sequence_id", "offset")
+    return by_size.mapInArrow(move, "sequence_id long, offset long, into long, at long")
+
+
 def pack_documents(
     documents: DataFrame, vocabulary: str, length: int = 1024, end_token: int = 2, open_sequences: int = OPEN_SEQUENCES, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -127,7 +153,10 @@ def pack_documents(
                 # The first piece takes what full pieces leave over.
                 ends = sizes[document] - (pieces[document] - 1 - piece) * length
                 starts = np.maximum(ends - length, 0)
-                places = np.array([bins.place(n) for n in (ends - starts).tolist()], np.int64).reshape(-1, 2)
+                # Of the documents at hand the largest go first: small ones fit in anywhere.
+                order = np.argsort(starts - ends, kind="stable")
+                places = np.empty((len(order), 2), np.int64)
+                places[order] = np.array([bins.place(n) for n in (ends - starts)[order].tolist()], np.int64).reshape(-1, 2)
                 cuts = np.append(bounds[document] + starts, len(ids)) * 4
                 tokens = pa.Array.from_buffers(pa.binary(), len(document), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
                 yield pa.RecordBatch.from_arrays(
@@ -135,4 +164,7 @@ def pack_documents(
                     schema.names,
                 )
 
-    return documents.select(id_column, text_column).mapInArrow(pack, schema)
+    packed = materialize(documents.select(id_column, text_column).mapInArrow(pack, schema), "packed-pieces")
+    moved = materialize(_moved_pieces(packed, length, open_sequences), "moved-pieces")
+    placed = packed.join(broadcast_if_small(moved), ["sequence_id", "offset"], "left")
+    return placed.withColumns({"sequence_id": F.coalesce("into", "sequence_id"), "offset": F.coalesce("at", "offset")}).select(*schema.names)
