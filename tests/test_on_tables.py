@@ -72,8 +72,9 @@ def test_dashboard_and_report_agree_with_panels(spark, sf001):
     monthly = overview.where("panel = 'monthly_revenue'").agg(F.sum("value")).first()[0]
     assert abs(monthly - direct.total_sales) < 1e-6 * abs(direct.total_sales)
     report = batch.business_questions_report(spark, sf001)
-    q9 = report.where("question = 'q9_yoy_revenue_decline'").count()
-    assert q9 == batch.yoy_revenue_decline(spark, sf001).count()
+    q9 = {(r.group_key, r.label): r.value for r in report.where("question = 'q9_yoy_revenue_decline'").collect()}
+    figures = ["last_year_revenue", "current_year_revenue", "revenue_decrease_ratio"]
+    assert q9 == {(r.branch, figure): r[figure] for r in batch.yoy_revenue_decline(spark, sf001).collect() for figure in figures}
 
 
 def test_branch_features_shares_sum_to_one(spark, sf001):

@@ -12,18 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import (
     cleaning,
+    elasticity,
     features,
     forecasting,
     overview,
+    periods,
+    planning,
     pricing,
     profiling,
     quality,
     reports,
+    restatements,
     segmentation,
+    shifts,
     stats,
+    unusual,
 )
 from tillsight.schema import CLEAN_COLUMNS
-from tillsight.session import materialize
+from tillsight.session import materialize, new_work_dir
 from tillsight.sources.tables import (
     read_category_elasticity,
     read_loaded_transactions,
@@ -352,5 +358,43 @@ def conform_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conform_spellings(materialize(clean_feed(spark, data_dir), "clean_sales"))
 
 
+def _conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows with one spelling per value, written down for operators that read them again."""
+    return materialize(conform_spellings(spark, data_dir), "conformed_sales")
+
+
+def restated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month as it was known at every later month end."""
+    raw = read_pos_transactions(spark, data_dir)
+    return restatements.restated_revenue(cleaning.invoice_history(raw), raw)
+
+
+def estimated_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price elasticity per category from the sales, beside the one that price scenarios assume."""
+    return elasticity.estimated_elasticity(conform_spellings(spark, data_dir), read_category_elasticity(spark, data_dir))
+
+
+def branch_share_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each store's share of the chain's revenue rose or fell for good."""
+    return shifts.branch_share_shifts(conform_spellings(spark, data_dir))
+
+
+def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's sales of the chain, each store and each category, in figures that add up."""
+    return planning.reconciled_forecast(conform_spellings(spark, data_dir))
+
+
+def unusual_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale lines least like the others of their category."""
+    return unusual.unusual_sales(_conformed(spark, data_dir))
+
+
+def category_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price quartiles and selling stores per category and period, from parts stored per day."""
+    path = new_work_dir(spark, "daily_parts")
+    periods.load_parts(clean_feed(spark, data_dir), path)
+    return periods.category_period_summary(periods.current_parts(spark, path))
+
+
 def reconcile_loaded_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_loaded(clean_feed(spark, data_dir), read_loaded_transactions(spark, data_dir))
