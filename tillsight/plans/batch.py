@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import (
+    asof,
     cleaning,
     elasticity,
     features,
@@ -23,6 +24,7 @@ from tillsight.operators import (
     quality,
     reports,
     restatements,
+    returning,
     segmentation,
     shifts,
     stats,
@@ -34,6 +36,7 @@ from tillsight.sources.tables import (
     read_category_elasticity,
     read_loaded_transactions,
     read_pos_transactions,
+    table_path,
 )
 
 
@@ -369,6 +372,16 @@ def restated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.restated_revenue(cleaning.invoice_history(raw), raw)
 
 
+def price_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loaded sale line beside its invoice's version in the feed at the load."""
+    return asof.price_in_force(read_loaded_transactions(spark, data_dir), cleaning.invoice_history(read_pos_transactions(spark, data_dir)))
+
+
+def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers order again within so many days."""
+    return returning.time_to_next_order(spark.read.parquet(table_path(data_dir, "orders")))
+
+
 def estimated_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price elasticity per category from the sales, beside the one that price scenarios assume."""
     return elasticity.estimated_elasticity(conform_spellings(spark, data_dir), read_category_elasticity(spark, data_dir))
