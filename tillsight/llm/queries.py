@@ -81,10 +81,10 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document repeats passages of 400 bytes or more, and a digest of the rest."""
+    """How much of every document repeats passages of 400 bytes or more, and the rest with its digest."""
     found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.stop - s.start)
-    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), repeats.kept_text().alias("text"))
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -375,6 +375,11 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_column: str =
     return _remove(documents, [Units(length)], id_column, text_column)
 
 
+def kept_text(kept: str = "kept") -> Column:
+    """The bytes that were kept as text; a character that a cut went through is left out."""
+    return F.replace(F.make_valid_utf8(F.col(kept).cast("string")), F.lit("\ufffd"), F.lit(""))
+
+
 def remove_repeated_passages(documents: DataFrame, words: int, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """As ``remove_repeats``, for passages of ``words`` words, or of ``length`` bytes in texts with few words.
 
