@@ -66,9 +66,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     # Texts are told apart by their hash too, as rows may share an id.
     keyed = apart.withColumn("key", F.struct("key", F.xxhash64(names["text"]).alias("digest")))
     cut = repeats.remove_repeated_passages(keyed, PASSAGE_WORDS, id_column="key", text_column=names["text"]).where(F.size("spans") > 0)
-    # A cut may leave part of a character behind, which reads as U+FFFD.
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    changed = keyed.join(cut.select("key", whole.alias("kept")).dropDuplicates(["key"]), "key", "left")
+    changed = keyed.join(cut.select("key", repeats.kept_text().alias("kept")).dropDuplicates(["key"]), "key", "left")
     left = changed.where("kept is null or trim(kept) != ''").withColumn("kept", F.coalesce("kept", names["text"]))
     return _named_back(left, names, "kept")
 
