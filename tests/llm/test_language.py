@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tillsight.llm import language, queries
@@ -72,3 +73,32 @@ def test_unlearned_languages_and_random_letters(spark, sf001):
     short = language.identify_languages(documents.where("n_chars > 100").selectExpr("substring(text, 1, 30) as text"), model)
     accepted, n = short.selectExpr("count_if(accepted)", "count(*)").first()
     assert accepted >= 0.97 * n
+
+
+def test_equals_plain_nearest_centroids(spark, sf0001):
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet").where("n_chars < 2000")
+    model = language.fit_languages(documents)
+
+    def plain(text):
+        """The language of the nearest centroid, from n-grams counted one by one."""
+        signs = [(byte if len(c.encode()) > 1 else ord(c.lower())) if c.isalpha() else None for c in text for byte in c.encode()]
+        counts = np.zeros(language.N_FEATURES)
+        for size in language.GRAMS:
+            for at in range(len(signs) - size + 1):
+                gram = signs[at : at + size]
+                if gram[0] is not None or gram[-1] is not None:
+                    code = size
+                    for sign, factor in zip(gram, language._FACTORS.tolist()):
+                        code = (code ^ (32 if sign is None else sign)) * factor % (1 << 32)
+                        code ^= code >> 15
+                    counts[code % language.N_FEATURES] += 1
+        vector = np.sqrt(counts) * model.weights
+        cosines = model.centroids @ vector / max(np.linalg.norm(vector), 1e-12)
+        return model.languages[int(cosines.argmax())], cosines.max()
+
+    rows = language.identify_languages(documents, model).collect()
+    assert len(rows) > 50
+    for row in rows:
+        if row.lang_pred != language.UNKNOWN:
+            name, cosine = plain(row.text)
+            assert row.lang_pred == name and row.score == pytest.approx(cosine, abs=1e-9)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.llm import exact_search, nearest, vectors
+from tillsight.llm import exact_search, nearest, queries, vectors
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +69,30 @@ def test_repeated_ids_take_one_place(spark, search):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     # Distances grow with the id; inner products tie, so the smaller ids come first.
     assert [r.vec_id for r in search(df, F.col("vec_id") == 0).orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
+def test_other_lengths_are_left_out(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [9.0, 9.0, 9.0]), (3, [1.0, 0.2]), (4, [5.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for search in (exact_search.top_inner_products, nearest.nearest_by_cosine):
+        assert sorted((r.query_id, r.vec_id) for r in search(df, F.col("vec_id").isin(0, 2)).collect()) == [(0, 1), (0, 3)]
+
+
+def test_large_sums_stay_exact(spark):
+    rows = [(0, [float(1 << 30), 1.0]), (1, [float(1 << 30), 1.0]), (2, [float(1 << 30), 2.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = exact_search.top_inner_products(df, F.col("vec_id") == 0, scale=1).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(2, (1 << 60) + 2), (1, (1 << 60) + 1)]
+
+
+def test_stored_vectors(spark, sf001):
+    made = {r.vec_id: r.embedding for r in spark.read.parquet(f"{sf001}/embeddings.parquet").collect()}
+    ids, x = np.array(list(made)), np.array(list(made.values()), float)
+    unit, whole = x / np.linalg.norm(x, axis=1, keepdims=True), np.floor(256 * x)
+    for query, matrix, least in ((queries.nearest_vectors, unit, 0.9), (queries.best_inner_products, whole, 1.0)):
+        found = {(r.query_id, r.vec_id) for r in query(spark, sf001).collect()}
+        want = set()
+        for q in np.flatnonzero(ids % 50 == 0):
+            scores = matrix @ matrix[q]
+            want |= {(ids[q], ids[i]) for i in [i for i in np.lexsort((ids, -scores)) if i != q][:5]}
+        assert len(found) == len(want) and len(found & want) >= least * len(want)

@@ -22,8 +22,10 @@ STEP = 8
 def max_score(ids: np.ndarray, items: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best inner products of every query within one shard.
 
-    Sums are exact: whole numbers in double precision, below 2**53.
+    Sums are exact: whole numbers in double precision below 2**53, else in 64 bits.
     """
+    if np.abs(items).max(initial=0) * np.abs(queries).max(initial=0) * items.shape[1] >= 1 << 53:
+        items, queries = items.astype(np.int64), queries.astype(np.int64)
     postings = np.ascontiguousarray(items.T)
     top, bottom = postings.max(axis=1), postings.min(axis=1)
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []

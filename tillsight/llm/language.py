@@ -202,7 +202,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
     """The documents with ``lang_pred``, ``score`` and ``accepted`` added.
 
     ``lang_pred`` is the language of the nearest centroid and ``score`` the cosine (0
-    to 1); ``accepted`` is false if that is too far away.  A null text or one without
+    to 1); of equally near ones the first language by name counts.  ``accepted`` is false
+    if that is too far away.  A null text or one without
     letters is ``und`` with score 0 and not accepted.  Columns of these names are
     replaced, all others stay as they are.
     """
