@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("pos_transactions", "loaded_transactions", "category_elasticity", "orders")
+TABLES = ("pos_transactions", "loaded_transactions", "category_elasticity", "orders", "lineitem", "part", "events")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

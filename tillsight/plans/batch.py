@@ -9,13 +9,16 @@ intermediate table run jobs when called.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators import (
     asof,
+    baskets,
     cleaning,
     elasticity,
     features,
     forecasting,
+    misspelled,
     overview,
     periods,
     planning,
@@ -382,6 +385,18 @@ def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return returning.time_to_next_order(spark.read.parquet(table_path(data_dir, "orders")))
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands that are often in one order."""
+    lines = spark.read.parquet(table_path(data_dir, "lineitem")).select("l_orderkey", "l_partkey")
+    brands = spark.read.parquet(table_path(data_dir, "part")).select(F.col("p_partkey").alias("l_partkey"), "p_brand")
+    return baskets.bought_together(lines.join(brands, "l_partkey"), "l_orderkey", "p_brand")
+
+
+def misspelled_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names in the clean feed that are a letter or two away from a more frequent one."""
+    return misspelled.misspelled_names(clean_feed(spark, data_dir), ["branch", "city", "category", "payment_method"])
+
+
 def estimated_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price elasticity per category from the sales, beside the one that price scenarios assume."""
     return elasticity.estimated_elasticity(conform_spellings(spark, data_dir), read_category_elasticity(spark, data_dir))

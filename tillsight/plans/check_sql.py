@@ -5,8 +5,9 @@ under their own names.  They restate what each query returns independently
 of the Spark plans and serve as the tests' second opinion.
 """
 
-from tillsight.operators import asof, cleaning, features, overview, pricing, profiling, quality, reports, restatements, returning, stats
+from tillsight.operators import asof, baskets, cleaning, features, overview, pricing, profiling, quality, reports, restatements, returning, stats
 from tillsight.plans import jobs
+from tillsight.streaming import sessions
 
 CHECK_SQL = {
     "clean_sales": cleaning.CLEAN_SALES_SQL,
@@ -23,6 +24,8 @@ CHECK_SQL = {
     "restated_revenue": restatements.RESTATED_REVENUE_SQL.format(history=cleaning.INVOICE_HISTORY_SQL),
     "price_in_force": asof.PRICE_IN_FORCE_SQL.format(history=cleaning.INVOICE_HISTORY_SQL),
     "time_to_next_order": returning.TIME_TO_NEXT_ORDER_SQL,
+    "bought_together": baskets.BOUGHT_TOGETHER_SQL,
+    "event_sessions": sessions.EVENT_SESSIONS_SQL,
     "distinct_branch_count": reports.DISTINCT_BRANCH_COUNT_SQL,
     "min_quantity": reports.MIN_QUANTITY_SQL,
     "payment_counts": reports.PAYMENT_COUNTS_SQL,
