@@ -6,9 +6,10 @@ Exactly-once output without a transactional table format: every micro-batch
 dynamic partition overwrite.  A batch replayed after a crash gets the same
 id and the same input, so it overwrites its own partial output instead of
 adding to it, and readers see each batch once.  De-duplication against
-earlier batches is an anti-join with the rows already written, restricted to
+earlier batches looks for copies among the rows already written, restricted to
 the sale months the batch touches, so a batch reads only the recent part of
-the history (a month is a partition of the output).
+the history (a month is a partition of the output).  Only invoice numbers and
+row hashes are shuffled for that, and the few copies found are sent to the rows.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.sizing import broadcast_if_small
 from tillsight.operators.cleaning import distinct_parsed_rows, to_clean_rows, to_quarantine_rows
 from pyspark.sql import types as T
 
 from tillsight.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, EXPORT_COLUMNS, EXPORT_SCHEMA, RAW_SCHEMA
+from tillsight.session import materialize
 
 BATCH = "batch_id"
 MONTH = "sale_month"
@@ -38,6 +41,13 @@ RAW_TEXTS = ["_price_text", "_date_text"]
 _TEXT_FIELDS = [T.StructField(c, T.StringType()) for c in RAW_TEXTS]
 ROW_KEY = CLEAN_COLUMNS + RAW_TEXTS
 
+# Stands for the whole row: different versions of one invoice share a 64-bit hash
+# with a chance of less than one in 10^18.
+SHORT_KEY = ["invoice_id", "_row_hash"]
+
+# Copies of earlier rows that may be sent to every task; they are two or three numbers each.
+MAX_BROADCAST_COPIES = 1_000_000
+
 # Schemas of the batch-partitioned tables the jobs write.  Declaring them
 # lets a table whose batches all came out empty be read as empty.
 CLEAN_TABLE_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + _TEXT_FIELDS + _PARTS)
@@ -89,10 +99,11 @@ def month_of(date_col: str = "date"):
 def write_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write one batch's rows, replacing only the partitions it produces.
 
-    Rows are dealt out by partition first, so that a month gets few files.
+    Rows are dealt out by partition first, so that a month gets few files; a large
+    month is written by several tasks.
     """
     (
-        df.repartition(*partition_cols).write.mode("overwrite")
+        df.hint("rebalance", *partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -135,6 +146,17 @@ def write_quarantine(spark: SparkSession, parsed: DataFrame, path: str, batch_id
     write_batch(rows.withColumn(BATCH, F.lit(batch_id)), path, [PART, BATCH])
 
 
+def with_row_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_row_hash", F.xxhash64(*ROW_KEY))
+
+
+def copies_written(rows: DataFrame, earlier: DataFrame, *aggs) -> DataFrame:
+    """The short keys of those rows that ``earlier`` holds too, with aggregates over its copies."""
+    keys = with_row_hash(rows).select(*SHORT_KEY)
+    copies = with_row_hash(earlier).join(keys, SHORT_KEY, "left_semi").groupBy(*SHORT_KEY).agg(F.count(F.lit(1)).alias("_n"), *aggs)
+    return broadcast_if_small(materialize(copies.drop("_n"), "copies"), max_rows=MAX_BROADCAST_COPIES)
+
+
 def new_clean_rows(spark: SparkSession, clean: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
     """Clean rows of this batch (with their raw texts) whose raw row was not
     already written by an earlier batch."""
@@ -143,7 +165,7 @@ def new_clean_rows(spark: SparkSession, clean: DataFrame, table_dir: str, batch_
     earlier = earlier_rows(spark, table_dir, batch_id, months, CLEAN_TABLE_SCHEMA)
     if earlier is None:
         return clean
-    return clean.join(earlier.select(*ROW_KEY, MONTH), ROW_KEY + [MONTH], "left_anti")
+    return with_row_hash(clean).join(copies_written(clean, earlier), SHORT_KEY, "left_anti").drop("_row_hash")
 
 
 def read_clean_table(spark: SparkSession, table_dir: str, through_batch: int | None = None) -> DataFrame:
