@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsight.session import materialize
 from tillsight.streaming.feed import (
     BATCH,
     MONTH,
@@ -28,13 +29,10 @@ from tillsight.streaming.feed import (
 
 def clean_batch(batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str) -> None:
     spark = batch.sparkSession
-    parsed = distinct_parsed(batch).persist()
-    try:
-        clean = new_clean_rows(spark, to_clean(parsed).drop("received_at"), table_dir, batch_id)
-        write_batch(clean.withColumn(BATCH, F.lit(batch_id)), table_dir, [MONTH, BATCH])
-        write_quarantine(spark, parsed, quarantine_dir, batch_id)
-    finally:
-        parsed.unpersist()
+    parsed = materialize(distinct_parsed(batch), "stream_batch")
+    clean = new_clean_rows(spark, to_clean(parsed).drop("received_at"), table_dir, batch_id)
+    write_batch(clean.withColumn(BATCH, F.lit(batch_id)), table_dir, [MONTH, BATCH])
+    write_quarantine(spark, parsed, quarantine_dir, batch_id)
 
 
 def start_clean_stream(
