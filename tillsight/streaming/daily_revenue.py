@@ -22,15 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.parsing import delay_micros
+from tillsight.session import materialize
 from tillsight.streaming.feed import (
     BATCH,
     MONTH,
-    ROW_KEY,
     SEEN_TABLE_SCHEMA,
+    SHORT_KEY,
+    copies_written,
     distinct_parsed,
     earlier_rows,
     month_of,
     to_clean,
+    with_row_hash,
     write_batch,
 )
 
@@ -42,31 +45,27 @@ def _late(received_at: str, hours: int):
 def revenue_batch(batch: DataFrame, batch_id: int, state_dir: str, late_after_hours: int = 48) -> None:
     spark = batch.sparkSession
     seen_dir, delta_dir = f"{state_dir}/seen", f"{state_dir}/deltas"
-    clean = to_clean(distinct_parsed(batch)).withColumn(MONTH, month_of("date")).persist()
-    try:
-        months = [r[0] for r in clean.select(MONTH).distinct().collect()]
-        earlier = earlier_rows(spark, seen_dir, batch_id, months, SEEN_TABLE_SCHEMA)
-        if earlier is None:
-            changes = clean.select("*", F.lit(None).cast("timestamp").alias("_prev"))
-        else:
-            prev = earlier.groupBy(*ROW_KEY, MONTH).agg(F.min("received_at").alias("_prev"))
-            changes = clean.join(prev, ROW_KEY + [MONTH], "left").where(
-                F.col("_prev").isNull() | (F.col("received_at") < F.col("_prev"))
-            )
-        changes = changes.persist()
-        write_batch(changes.drop("_prev").withColumn(BATCH, F.lit(batch_id)), seen_dir, [MONTH, BATCH])
-        is_new = F.col("_prev").isNull()
-        late_now = _late("received_at", late_after_hours).cast("int")
-        late_before = F.when(is_new, F.lit(0)).otherwise(_late("_prev", late_after_hours).cast("int"))
-        delta = changes.groupBy("branch", "date").agg(
-            F.sum(F.when(is_new, F.col("total")).otherwise(F.lit(0.0))).alias("revenue"),
-            F.count_if(is_new).alias("n_lines"),
-            F.sum(late_now - late_before).cast("bigint").alias("n_late"),
+    clean = materialize(to_clean(distinct_parsed(batch)).withColumn(MONTH, month_of("date")), "stream_batch")
+    months = [r[0] for r in clean.select(MONTH).distinct().collect()]
+    earlier = earlier_rows(spark, seen_dir, batch_id, months, SEEN_TABLE_SCHEMA)
+    if earlier is None:
+        changes = clean.select("*", F.lit(None).cast("timestamp").alias("_prev"))
+    else:
+        prev = copies_written(clean, earlier, F.min("received_at").alias("_prev"))
+        changes = with_row_hash(clean).join(prev, SHORT_KEY, "left").drop("_row_hash").where(
+            F.col("_prev").isNull() | (F.col("received_at") < F.col("_prev"))
         )
-        write_batch(delta.withColumn(BATCH, F.lit(batch_id)), delta_dir, [BATCH])
-        changes.unpersist()
-    finally:
-        clean.unpersist()
+    # Read twice: the copies it rests on are stored, and leave out this batch's own output.
+    write_batch(changes.drop("_prev").withColumn(BATCH, F.lit(batch_id)), seen_dir, [MONTH, BATCH])
+    is_new = F.col("_prev").isNull()
+    late_now = _late("received_at", late_after_hours).cast("int")
+    late_before = F.when(is_new, F.lit(0)).otherwise(_late("_prev", late_after_hours).cast("int"))
+    delta = changes.groupBy("branch", "date").agg(
+        F.sum(F.when(is_new, F.col("total")).otherwise(F.lit(0.0))).alias("revenue"),
+        F.count_if(is_new).alias("n_lines"),
+        F.sum(late_now - late_before).cast("bigint").alias("n_late"),
+    )
+    write_batch(delta.withColumn(BATCH, F.lit(batch_id)), delta_dir, [BATCH])
 
 
 def start_daily_revenue_stream(
